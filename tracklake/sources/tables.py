@@ -114,10 +114,23 @@ def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def widens(old: T.DataType, new: T.DataType) -> bool:
+    """True when ``new`` is ``old`` with struct fields added, at any depth."""
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        new_fields = {f.name: f.dataType for f in new.fields}
+        return all(f.name in new_fields and widens(f.dataType, new_fields[f.name]) for f in old.fields)
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        return widens(old.elementType, new.elementType)
+    return old == new
+
+
 def _check_append_schema(existing: T.StructType, incoming: T.StructType, merge_schema: bool) -> None:
     old = {f.name: f.dataType for f in existing.fields}
     new = {f.name: f.dataType for f in incoming.fields}
-    changed = [n for n in new if n in old and old[n] != new[n]]
+    changed = [
+        n for n in new
+        if n in old and old[n] != new[n] and not (merge_schema and widens(old[n], new[n]))
+    ]
     missing = [n for n in old if n not in new]
     added = [n for n in new if n not in old]
     if changed or missing or (added and not merge_schema):
@@ -249,16 +262,15 @@ def delete_partitions_before(spark: SparkSession, table: str, cutoff: str, colum
         for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
     ]
     dropped = []
-    data_cols = [f.name for f in spark.table(table).schema.fields if f.name != column]
-    select_list = ", ".join(f"`{c}`" for c in data_cols)
+    data_schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != column])
+    empty = f"_empty_{abs(hash(table)) % 10**9}"
+    spark.createDataFrame([], data_schema).createOrReplaceTempView(empty)
     for spec in values:
         value = spec.split("=", 1)[1]
         if value < cutoff:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{value}') "
-                f"SELECT {select_list} FROM {table} WHERE false"
-            )
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{value}') SELECT * FROM {empty}")
             dropped.append(value)
+    spark.catalog.dropTempView(empty)
     if dropped:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS "
                   + ", ".join(f"PARTITION (`{column}` = '{v}')" for v in dropped))
