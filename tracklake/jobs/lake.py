@@ -267,3 +267,14 @@ def create_missing_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame
     lake = stage_lake(spark, tables_dir, "fresh", with_tables=False)
     daily_refresh(spark, lake, landing_files(spark, tables_dir), LANDING_RUN_AT)
     return read_silver(spark, lake)
+
+
+def duplicate_source_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that would make the next promotion's upsert fail."""
+    from tracklake.functions.control import pending
+    from tracklake.operators.merge import ambiguous_keys
+    from tracklake.operators.nested import flatten_tracks
+    from tracklake.schemas import SILVER_KEY
+
+    source = flatten_tracks(pending(bronze(spark, tables_dir)))
+    return ambiguous_keys(silver(spark, tables_dir), source, SILVER_KEY)

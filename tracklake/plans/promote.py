@@ -143,3 +143,40 @@ def promote_silver(
     _record(spark, lake, batch_id, "result")
     _publish_and_mark(spark, lake, batch_id, ["batch", "result"], marker_at, on_stage)
     return {"resumed": resumed, "n_pending": batch.count(), "n_rows": n_rows}
+
+
+def _merge_definition(source: str, target: str) -> str:
+    keys = ("id_playlist", "id_track", "id_album", '"partition"')
+    cond = " AND ".join(f"s.{k} = t.{k}" for k in keys)
+    return f"""
+WITH src AS ({source}), tgt AS ({target})
+SELECT t.* FROM tgt t WHERE NOT EXISTS (SELECT 1 FROM src s WHERE {cond})
+UNION ALL
+SELECT s.* FROM tgt t JOIN src s ON {cond}
+UNION ALL
+SELECT s.* FROM src s WHERE NOT EXISTS (SELECT 1 FROM tgt t WHERE {cond})
+"""
+
+
+def _pending_flattened_sql() -> str:
+    from tracklake.operators.nested import _SILVER_SELECT
+
+    return (
+        f"SELECT {_SILVER_SELECT} FROM (SELECT id, \"partition\", unnest(tracks.items) AS item "
+        "FROM playlist_bronze WHERE datesilver IS NULL)"
+    )
+
+
+# Silver after one promotion of the pending bronze rows, by the definition of MERGE.
+PROMOTE_SILVER_SQL = _merge_definition(_pending_flattened_sql(), "SELECT * FROM track_silver")
+
+# Source keys (no null part) repeated in the pending batch and present in silver.
+DUPLICATE_SOURCE_KEYS_SQL = f"""
+WITH src AS ({_pending_flattened_sql()})
+SELECT s.id_playlist, s.id_track, s.id_album, s."partition", s.source_rows, t.target_rows
+FROM (SELECT id_playlist, id_track, id_album, "partition", count(*) AS source_rows FROM src
+      WHERE id_playlist IS NOT NULL AND id_track IS NOT NULL AND id_album IS NOT NULL AND "partition" IS NOT NULL
+      GROUP BY ALL HAVING count(*) > 1) s
+JOIN (SELECT id_playlist, id_track, id_album, "partition", count(*) AS target_rows FROM track_silver GROUP BY ALL) t
+  USING (id_playlist, id_track, id_album, "partition")
+"""
