@@ -116,17 +116,60 @@ def promote_silver(
     writing any table when a repeated source key matches silver.
     """
     marker_at = utc(marker_at) if marker_at else None
+    resumed = resume_interrupted(spark, lake, marker_at, on_stage)
+    bronze = read_table(spark, lake.bronze, bronze_schema(), missing_ok=True)
+    stats = promote_batch(spark, lake, pending(bronze), uuid.uuid4().hex, marker_at, null_safe, dedupe_by, on_stage)
+    return {"resumed": resumed, **stats}
+
+
+def resume_interrupted(
+    spark: SparkSession,
+    lake: Lake,
+    marker_at: datetime | None,
+    on_stage: Callable[[str], None] | None = None,
+) -> int:
+    """Finish every promotion a stop interrupted after its result was computed."""
     resumed = 0
     for batch_id, stages in _interrupted(spark, lake):
         _publish_and_mark(spark, lake, batch_id, stages, marker_at, on_stage)
         resumed += 1
+    return resumed
+
+
+def batch_stages(spark: SparkSession, lake: Lake, batch_id: str) -> set[str]:
+    rows = journal_state(spark, lake).where(F.col("batch_id") == batch_id).collect()
+    return set(rows[0].stages) if rows else set()
+
+
+def promote_batch(
+    spark: SparkSession,
+    lake: Lake,
+    rows: DataFrame,
+    batch_id: str,
+    marker_at: datetime | None = None,
+    null_safe: bool = False,
+    dedupe_by: Sequence[str] | None = None,
+    on_stage: Callable[[str], None] | None = None,
+) -> dict[str, int]:
+    """Promote the given bronze rows under ``batch_id``.
+
+    Running it again with the same id is safe: a finished batch is skipped,
+    and one interrupted after its result was computed is finished from the
+    journal. This makes it the unit of work of a streaming promotion, whose
+    micro-batches may be replayed.
+    """
+    stages = batch_stages(spark, lake, batch_id)
+    if stages & {"marked", "empty"}:
+        return {"n_pending": 0, "n_rows": 0}
+    if "result" in stages:
+        _publish_and_mark(spark, lake, batch_id, sorted(stages), marker_at, on_stage)
+        return {"n_pending": 0, "n_rows": 0}
 
-    batch_id = uuid.uuid4().hex
-    bronze = read_table(spark, lake.bronze, bronze_schema(), missing_ok=True)
     batch_path = _batch_path(lake, batch_id, "batch")
-    pending(bronze).write.mode("overwrite").parquet(batch_path)
+    rows.select(*bronze_schema().fieldNames()).write.mode("overwrite").parquet(batch_path)
     _record(spark, lake, batch_id, "batch")
     batch = read_table(spark, batch_path, bronze_schema(), partition_by=())
+    n_pending = batch.count()
 
     source = flatten_tracks(batch)
     if dedupe_by:
@@ -134,7 +177,7 @@ def promote_silver(
     n_rows = source.count()
     if n_rows == 0:
         _record(spark, lake, batch_id, "empty")
-        return {"resumed": resumed, "n_pending": batch.count(), "n_rows": 0}
+        return {"n_pending": n_pending, "n_rows": 0}
 
     touched = partitions_of(source)
     target = only_partitions(read_table(spark, lake.silver, silver_schema(), missing_ok=True), touched)
@@ -142,7 +185,7 @@ def promote_silver(
     merged.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(_batch_path(lake, batch_id, "result"))
     _record(spark, lake, batch_id, "result")
     _publish_and_mark(spark, lake, batch_id, ["batch", "result"], marker_at, on_stage)
-    return {"resumed": resumed, "n_pending": batch.count(), "n_rows": n_rows}
+    return {"n_pending": n_pending, "n_rows": n_rows}
 
 
 def _merge_definition(source: str, target: str) -> str:
