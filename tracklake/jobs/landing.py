@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.control import null_marker, stamp_partition
 from tracklake.operators import landing_checks
 from tracklake.schemas import DEFAULT_TIME_ZONE
-from tracklake.sources.landing import parse_documents, present_at
+from tracklake.sources.landing import parse_documents, present_at, spread
 from tracklake.sources.tables import load_table
 
 # The daily run the landing reports describe: 2023-05-20 at 03:00 UTC.
@@ -26,7 +26,7 @@ STAMP_LATE = datetime(2023, 5, 8, 3, 0, 0, tzinfo=timezone.utc)
 
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "landing_files")
+    return spread(load_table(spark, tables_dir, "landing_files"), "file_path")
 
 
 def documents_at(spark: SparkSession, tables_dir: str, run_at: datetime = LANDING_RUN_AT) -> DataFrame:

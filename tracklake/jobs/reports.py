@@ -23,6 +23,8 @@ from tracklake.sources.tables import load_table
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Flattening runs where the documents are read: shuffling nested rows
+    # costs more than exploding them in place.
     return load_table(spark, tables_dir, "playlist_bronze")
 
 

@@ -26,7 +26,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.control import pending, processed_at, utc
+from tracklake.functions.control import item_count_or_zero, pending, processed_at, utc
 from tracklake.operators.merge import dedupe_source, mark_keys, upsert
 from tracklake.operators.nested import flatten_tracks
 from tracklake.plans.lake import Lake
@@ -167,19 +167,24 @@ def promote_batch(
 
     batch_path = _batch_path(lake, batch_id, "batch")
     rows.select(*bronze_schema().fieldNames()).write.mode("overwrite").parquet(batch_path)
-    _record(spark, lake, batch_id, "batch")
     batch = read_table(spark, batch_path, bronze_schema(), partition_by=())
-    n_pending = batch.count()
 
-    source = flatten_tracks(batch)
-    if dedupe_by:
-        source = dedupe_source(source, SILVER_KEY, dedupe_by)
-    n_rows = source.count()
+    # One pass over the batch gives the guard and the touched load dates:
+    # the rows flattening would give are the summed item counts.
+    items = item_count_or_zero()
+    summary = batch.agg(
+        F.count(F.lit(1)).alias("n_pending"),
+        F.coalesce(F.sum(items), F.lit(0)).alias("n_rows"),
+        F.sort_array(F.collect_set(F.when(items > 0, F.col(PARTITION_COL)))).alias("touched"),
+    ).first()
+    n_pending, n_rows, touched = summary.n_pending, summary.n_rows, list(summary.touched)
     if n_rows == 0:
         _record(spark, lake, batch_id, "empty")
         return {"n_pending": n_pending, "n_rows": 0}
 
-    touched = partitions_of(source)
+    source = flatten_tracks(batch)
+    if dedupe_by:
+        source = dedupe_source(source, SILVER_KEY, dedupe_by)
     target = only_partitions(read_table(spark, lake.silver, silver_schema(), missing_ok=True), touched)
     merged = upsert(target, source, SILVER_KEY, null_safe=null_safe)
     merged.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(_batch_path(lake, batch_id, "result"))

@@ -61,6 +61,21 @@ def list_landing(
     return present_at(files, modified_before) if modified_before else files
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a frame over every core when it arrives in fewer partitions.
+
+    A listing or document table stored as one small file (one row group)
+    is read by a single task, and parsing or flattening whole documents is
+    CPU work; one shuffle by ``key`` lets every core share it. A frame
+    that already has enough partitions, as a listing of many files does,
+    is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def present_at(files: DataFrame, run_at: datetime | Column) -> DataFrame:
     """Landing files a run at ``run_at`` sees: those modified at or before it."""
     bound = F.lit(utc(run_at)).cast("timestamp") if isinstance(run_at, datetime) else run_at
