@@ -5,10 +5,10 @@ journal folder per run and moves through these stages, recording each:
 
 ``batch``      the pending bronze rows it read (its read set), materialised;
 ``result``     the upserted silver partitions, computed from the batch and
-               the silver partitions it touches;
+               the silver partitions it touches (recorded);
 ``published``  the result swapped into silver (dynamic partition overwrite);
 ``staged``     the touched bronze partitions with the batch's rows marked;
-``marked``     those swapped into bronze: the promotion is complete.
+``marked``     those swapped into bronze: the promotion is complete (recorded).
 
 A run first finishes any promotion a crash interrupted after ``result``,
 from its journal: republishing the same result is idempotent, so rows with
@@ -34,7 +34,7 @@ from tracklake.schemas import BRONZE_KEY, PARTITION_COL, SILVER_KEY, bronze_sche
 from tracklake.sources.tables import only_partitions, partitions_of, read_table, replace_partitions
 
 STATE_DDL = "batch_id string, stage string, recorded_at timestamp"
-STAGES = ("batch", "result", "published", "staged", "marked", "empty")
+STAGES = ("result", "marked", "empty")
 
 
 def _state_path(lake: Lake) -> str:
@@ -77,20 +77,19 @@ def _publish_and_mark(
     marker_at: datetime | None,
     on_stage: Callable[[str], None] | None,
 ) -> None:
+    # Publishing the same result again and re-staging the marks are both
+    # idempotent, so only "result" and "marked" need recording: a restart
+    # republishes, and marks with its own time what the stop left pending.
     notify = on_stage or (lambda stage: None)
-    if "published" not in stages:
-        result = read_table(spark, _batch_path(lake, batch_id, "result"), silver_schema())
-        replace_partitions(result, lake.silver)
-        _record(spark, lake, batch_id, "published")
+    result = read_table(spark, _batch_path(lake, batch_id, "result"), silver_schema())
+    replace_partitions(result, lake.silver)
     notify("published")
-    staged_path = _batch_path(lake, batch_id, "bronze")
-    if "staged" not in stages:
-        batch = read_table(spark, _batch_path(lake, batch_id, "batch"), bronze_schema())
-        touched = partitions_of(batch)
-        current = only_partitions(read_table(spark, lake.bronze, bronze_schema()), touched)
-        marked = mark_keys(current, batch.select(*BRONZE_KEY), processed_at(marker_at), BRONZE_KEY)
-        marked.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged_path)
-        _record(spark, lake, batch_id, "staged")
+    staged_path = _batch_path(lake, batch_id, f"bronze-{uuid.uuid4().hex[:8]}")
+    batch = read_table(spark, _batch_path(lake, batch_id, "batch"), bronze_schema())
+    touched = partitions_of(batch)
+    current = only_partitions(read_table(spark, lake.bronze, bronze_schema()), touched)
+    marked = mark_keys(current, batch.select(*BRONZE_KEY), processed_at(marker_at), BRONZE_KEY)
+    marked.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged_path)
     notify("staged")
     replace_partitions(read_table(spark, staged_path, bronze_schema()), lake.bronze)
     _record(spark, lake, batch_id, "marked")

@@ -102,16 +102,21 @@ def table_schema(spark: SparkSession, path: str, partition_by: Sequence[str] = (
     return read_table(spark, path, partition_by=partition_by).schema
 
 
-def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Group rows by partition value before a partitioned write.
-
-    REBALANCE lets adaptive execution split a large load date over several
-    tasks and merge small ones, so each directory gets a few well-sized
-    files; a plain repartition by date would send a whole day to one task.
+def _balanced(df: DataFrame, partition_by: Sequence[str], force: bool = False) -> DataFrame:
+    """Group rows by partition value before a partitioned write, when it pays.
+
+    Many tasks each holding rows of many load dates would write tasks ×
+    dates small files. REBALANCE lets adaptive execution split a large load
+    date over several tasks and merge small ones, so each directory gets a
+    few well-sized files (a plain repartition by date would send a whole day
+    to one task). A frame with few partitions already writes few files per
+    date, and is written as it is, sparing a shuffle of whole rows.
     """
     if not partition_by:
         return df
-    return df.hint("rebalance", *partition_by)
+    if force or df.rdd.getNumPartitions() > 2 * df.sparkSession.sparkContext.defaultParallelism:
+        return df.hint("rebalance", *partition_by)
+    return df
 
 
 def widens(old: T.DataType, new: T.DataType) -> bool:
@@ -184,7 +189,9 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (PARTITION_COL,)) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (PARTITION_COL,), rebalance: bool = False
+) -> None:
     """Rewrite exactly the partitions present in ``df``; leave all others as they are.
 
     Dynamic partition overwrite writes into a staging folder and swaps in
@@ -196,7 +203,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (
     if not partition_by:
         raise UnsafeWriteError("replace_partitions needs a partitioned target")
     (
-        _balanced(df, partition_by)
+        _balanced(df, partition_by, force=rebalance)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -284,4 +291,4 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, partition_by:
     REBALANCE sizes the output tasks by data volume per partition value,
     then a dynamic overwrite swaps each rewritten partition in at commit.
     """
-    replace_partitions(read_table(spark, path, schema, partition_by), path, partition_by)
+    replace_partitions(read_table(spark, path, schema, partition_by), path, partition_by, rebalance=True)
