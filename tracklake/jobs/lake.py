@@ -63,7 +63,7 @@ def table_scan_path_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in silver_schema().fields)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({cols}) USING parquet OPTIONS (path '{path}')")
     sql = spark.sql(f"SELECT * FROM {view}")
-    if not (api.exceptAll(sql).isEmpty() and sql.exceptAll(api).isEmpty()):
+    if tables.checksum(api) != tables.checksum(sql):
         raise AssertionError("path reads through the DataFrame API and SQL disagree")
     return api
 

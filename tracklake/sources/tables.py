@@ -14,7 +14,9 @@ Partition values are always read back as strings: a load date such as
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Sequence
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -169,19 +171,46 @@ def append(
     writer.parquet(path)
 
 
+def _location(uri: str) -> tuple[str, str, str]:
+    """(scheme, authority, path) of a path or URI; a bare path is a local file."""
+    parts = urlparse(uri)
+    if not parts.scheme:
+        return ("file", "", os.path.abspath(uri))
+    return (parts.scheme, parts.netloc, parts.path.rstrip("/") or "/")
+
+
 def _reads_from(df: DataFrame, path: str) -> bool:
-    root = path.rstrip("/")
-    root_uri = root if ":" in root.split("/")[0] else f"file:{root}"
-    return any(f.startswith(root_uri + "/") or f.startswith(root + "/") for f in df.inputFiles())
+    scheme, authority, root = _location(path)
+    for f in df.inputFiles():
+        s, a, p = _location(f)
+        if s == scheme and (a == authority or not a or not authority) and (p == root or p.startswith(root + "/")):
+            return True
+    return False
+
+
+def checksum(df: DataFrame) -> tuple:
+    """An order-free fingerprint of a frame's rows: count and sums of a row hash.
+
+    Equal multisets of rows give equal fingerprints; computing it is one
+    pass with map-side partial sums, no shuffle of the rows themselves.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(h.cast("decimal(38,0)")).alias("s1"),
+        F.sum((h % 1_000_003).cast("decimal(38,0)") * (h % 999_983).cast("decimal(38,0)")).alias("s2"),
+    ).first()
+    return (row.n, row.s1, row.s2)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create or replace a table, data and schema together.
 
     A static overwrite deletes the target before its input is read, so a
-    frame that reads from the target is refused instead of losing data.
+    frame that reads from an existing target is refused instead of losing
+    data.
     """
-    if _reads_from(df, path):
+    if table_exists(df.sparkSession, path) and _reads_from(df, path):
         raise UnsafeWriteError(f"overwrite of {path} from a frame that reads it")
     writer = _balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
@@ -285,10 +314,36 @@ def delete_partitions_before(spark: SparkSession, table: str, cutoff: str, colum
     return dropped
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = (PARTITION_COL,)) -> None:
-    """Rewrite each partition's small files into a few larger ones, row for row.
+def files_per_partition(spark: SparkSession, path: str, schema: T.StructType, column: str = PARTITION_COL) -> DataFrame:
+    """Number of data files and bytes per partition value, from file metadata only."""
+    df = read_table(spark, path, schema)
+    return (
+        df.select(column, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
+        .distinct()
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("b").alias("bytes"))
+    )
+
 
-    REBALANCE sizes the output tasks by data volume per partition value,
-    then a dynamic overwrite swaps each rewritten partition in at commit.
+def compact(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    partition_by: Sequence[str] = (PARTITION_COL,),
+    max_files: int = 1,
+) -> list[str]:
+    """Rewrite the partitions holding more than ``max_files`` files into a few larger ones, row for row.
+
+    Only those partitions are read and rewritten; REBALANCE sizes the
+    output tasks by data volume per partition value, then a dynamic
+    overwrite swaps each rewritten partition in at commit. Returns the
+    compacted partition values.
     """
-    replace_partitions(read_table(spark, path, schema, partition_by), path, partition_by, rebalance=True)
+    column = partition_by[0]
+    counts = files_per_partition(spark, path, schema, column)
+    # One row per partition value: a bounded list for partition pruning.
+    todo = sorted(r[0] for r in counts.where(F.col("files") > max_files).select(column).collect())
+    if todo:
+        table = only_partitions(read_table(spark, path, schema, partition_by), todo, column)
+        replace_partitions(table, path, partition_by, rebalance=True)
+    return todo
