@@ -164,3 +164,9 @@ def test_duplicate_exports_equal_brute_force(spark, sf001):
     got = sorted((normalize(r) for r in jobs.duplicate_playlist_exports_job(spark, sf001).collect()), key=repr)
     assert got == want
     assert want, "the tables hold playlists exported twice"
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_landing_latency_sql(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(jobs.landing_latency_job(spark, tables_dir), duck(tables_dir), landing_checks.LANDING_LATENCY_SQL)

@@ -56,3 +56,16 @@ CASES = [
 def test_report_matches_sql(spark, request, tables, job, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+ADDED = [
+    (jobs.artist_daily_popularity_job, dimensions.ARTIST_DAILY_POPULARITY_SQL),
+    (jobs.playlist_staleness_job, history.PLAYLIST_STALENESS_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_added_report_matches_sql(spark, request, tables, job, sql):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql)

@@ -71,3 +71,7 @@ def duplicate_playlist_exports_job(spark: SparkSession, tables_dir: str) -> Data
 
 def landing_arrival_partition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_checks.arrival_partition(landing_files(spark, tables_dir), LANDING_RUN_AT)
+
+
+def landing_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_checks.landing_latency(landing_files(spark, tables_dir))

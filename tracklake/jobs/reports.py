@@ -194,3 +194,11 @@ def runs_to_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_partition_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_partition_dates(load_table(spark, tables_dir, "load_runs"))
+
+
+def artist_daily_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.artist_daily_popularity(silver(spark, tables_dir))
+
+
+def playlist_staleness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.playlist_staleness(bronze(spark, tables_dir))

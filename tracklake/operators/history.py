@@ -383,3 +383,47 @@ SELECT id_playlist, id_track, min("partition") AS valid_from, max("partition") A
        max("partition") = (SELECT max("partition") FROM track_silver) AS is_current
 FROM x GROUP BY id_playlist, id_track, isl
 """
+
+
+def playlist_staleness(bronze: DataFrame) -> DataFrame:
+    """Playlists of the newest bronze date with the load dates since their snapshot last changed.
+
+    ``current_snapshot_id`` is the playlist's greatest snapshot id on the
+    newest date; ``since`` the first load date it carried that snapshot;
+    ``dates_unchanged`` the load dates of the table after ``since``, up to
+    the newest.
+    """
+    days = partition_sequence(bronze).select(PARTITION_COL, "day_index")
+    last = newest_partition(bronze)
+    snaps = bronze.where(F.col("id").isNotNull()).select("id", PARTITION_COL, "snapshot_id").distinct()
+    current = snaps.where(F.col(PARTITION_COL) == last).groupBy("id").agg(F.max("snapshot_id").alias("current_snapshot_id"))
+    cur = current.select(F.col("id").alias("_id"), "current_snapshot_id")
+    since = (
+        snaps.join(cur, (F.col("id") == F.col("_id")) & F.col("snapshot_id").eqNullSafe(F.col("current_snapshot_id")))
+        .groupBy("id")
+        .agg(F.min(PARTITION_COL).alias("since"))
+    )
+    # The newest date's position in the table's date sequence: one scalar.
+    last_index = days.where(F.col(PARTITION_COL) == last).first().day_index
+    return (
+        current.join(since, "id")
+        .join(days.withColumnRenamed(PARTITION_COL, "since"), "since")
+        .select(
+            "id", "current_snapshot_id", "since",
+            (F.lit(last_index) - F.col("day_index")).cast("bigint").alias("dates_unchanged"),
+        )
+    )
+
+
+PLAYLIST_STALENESS_SQL = """
+WITH d AS (SELECT "partition", row_number() OVER (ORDER BY "partition") AS di
+           FROM (SELECT DISTINCT "partition" FROM playlist_bronze)),
+s AS (SELECT DISTINCT id, "partition", snapshot_id FROM playlist_bronze WHERE id IS NOT NULL),
+c AS (SELECT id, max(snapshot_id) AS current_snapshot_id FROM s
+      WHERE "partition" = (SELECT max("partition") FROM playlist_bronze) GROUP BY id),
+f AS (SELECT c.id, any_value(c.current_snapshot_id) AS current_snapshot_id, min(s."partition") AS since
+      FROM c JOIN s ON s.id = c.id AND s.snapshot_id IS NOT DISTINCT FROM c.current_snapshot_id GROUP BY c.id)
+SELECT f.id, f.current_snapshot_id, f.since,
+       CAST((SELECT max(di) FROM d) - d.di AS BIGINT) AS dates_unchanged
+FROM f JOIN d ON d."partition" = f.since
+"""
