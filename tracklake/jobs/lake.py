@@ -13,14 +13,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.control import is_pending, processed_at
+from tracklake.functions.control import is_pending
 from tracklake.jobs.landing import LANDING_RUN_AT, landing_files
 from tracklake.jobs.reports import bronze, silver
-from tracklake.operators.merge import update_where
 from tracklake.operators.reports import bronze_scalars
 from tracklake.plans.daily import PROMOTION_DELAY, backfill, daily_refresh, load_append
 from tracklake.plans.ingest import changed_documents, ingest_bronze, landing_batch
 from tracklake.plans.lake import Lake
+from tracklake.plans.merges import mark_all_pending
 from tracklake.plans.promote import promote_silver
 from tracklake.schemas import DEFAULT_TIME_ZONE, PARTITION_COL, bronze_schema, silver_schema
 from tracklake.session import scratch_path
@@ -170,26 +170,10 @@ def update_where_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pending bronze row marked in one statement; only partitions with pending rows rewritten."""
     lake = stage_lake(spark, tables_dir, "update", with_tables=False)
     tables.overwrite(bronze(spark, tables_dir), lake.bronze, (PARTITION_COL,))
-    mark_all_pending(spark, lake, MARKER_AT)
+    mark_all_pending(spark, lake.bronze, bronze_schema(), MARKER_AT)
     return bronze_scalars(read_bronze(spark, lake))
 
 
-def mark_all_pending(spark: SparkSession, lake: Lake, marker_at: datetime | None) -> None:
-    """``UPDATE bronze SET datesilver = <time> WHERE datesilver IS NULL``, partition by partition.
-
-    The rewritten partitions are materialised first, so the swap reads a
-    stable copy rather than the directories it replaces.
-    """
-    current = read_bronze(spark, lake)
-    touched = tables.partitions_of(current.where(is_pending()))
-    if not touched:
-        return
-    updated = update_where(days(current, *touched), is_pending(), {"datesilver": processed_at(marker_at)})
-    staged = f"{lake.journal}/update-{scratch_path(spark, 'x').rsplit('-', 1)[1]}"
-    updated.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged)
-    tables.replace_partitions(tables.read_table(spark, staged, bronze_schema()), lake.bronze)
-
-
 def processed_at_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pending rows marked with the clock in one statement: one distinct mark, none left."""
     lake = stage_lake(spark, tables_dir, "processed-at", with_tables=False)
@@ -197,7 +181,7 @@ def processed_at_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = read_bronze(spark, lake).agg(
         F.count(F.when(is_pending(), 1)).alias("n_marked"), F.max("datesilver").alias("last_mark")
     ).first()
-    mark_all_pending(spark, lake, None)
+    mark_all_pending(spark, lake.bronze, bronze_schema(), None)
     new_mark = F.col("datesilver") > F.lit(before.last_mark) if before.last_mark else F.col("datesilver").isNotNull()
     return read_bronze(spark, lake).agg(
         F.lit(before.n_marked).cast("bigint").alias("n_marked"),
@@ -278,3 +262,44 @@ def duplicate_source_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
     source = flatten_tracks(pending(bronze(spark, tables_dir)))
     return ambiguous_keys(silver(spark, tables_dir), source, SILVER_KEY)
+
+
+# What the storage jobs above must read back, stated over the given tables.
+TABLE_SCAN_PATH_SQL = "SELECT * FROM track_silver"
+COMPACT_PARTITIONS_SQL = "SELECT * FROM track_silver"
+TABLE_SCAN_NAMED_SQL = """
+SELECT id, snapshot_id, "partition", datesilver, file_name, CAST(len(tracks.items) AS INTEGER) AS n_items
+FROM playlist_bronze
+"""
+APPEND_TABLE_SQL = """
+SELECT * FROM track_silver WHERE "partition" = '20230507'
+UNION ALL SELECT * FROM track_silver WHERE "partition" = '20230507'
+"""
+APPEND_PARTITIONED_SQL = """
+SELECT * FROM track_silver WHERE "partition" = '20230507'
+UNION ALL SELECT * FROM track_silver WHERE "partition" = '20230508'
+UNION ALL SELECT * FROM track_silver WHERE "partition" = '20230508'
+"""
+OVERWRITE_WITH_SCHEMA_SQL = """
+SELECT id_playlist, id_track, name_track, popularity_track, "partition" FROM track_silver
+WHERE "partition" IN ('20230511', '20230512')
+"""
+REGISTER_EXTERNAL_TABLE_SQL = """
+SELECT 'bronze.playlists' AS table_name, count(*) AS row_count, count(DISTINCT "partition") AS partitions
+FROM playlist_bronze
+UNION ALL
+SELECT 'silver.tracks', count(*), count(DISTINCT "partition") FROM track_silver
+"""
+DELETE_ALL_SQL = """SELECT * FROM track_silver WHERE "partition" = '20230509'"""
+DELETE_PARTITIONS_BEFORE_SQL = """SELECT * FROM track_silver WHERE "partition" >= '20230511'"""
+UPDATE_WHERE_SQL = """
+SELECT id, snapshot_id, "partition", coalesce(datesilver, TIMESTAMPTZ '2023-05-20 03:10:00+00') AS datesilver,
+       file_name, CAST(len(tracks.items) AS INTEGER) AS n_items
+FROM playlist_bronze
+"""
+PROCESSED_AT_SQL = """
+SELECT count(*) FILTER (WHERE datesilver IS NULL) AS n_marked,
+       CAST(CASE WHEN count(*) FILTER (WHERE datesilver IS NULL) > 0 THEN 1 ELSE 0 END AS BIGINT) AS n_marks,
+       CAST(0 AS BIGINT) AS n_null
+FROM playlist_bronze
+"""

@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tracklake.functions.control import processed_at
-from tracklake.operators.merge import dedupe_source, mark_keys, new_rows, upsert
+from tracklake.functions.control import is_pending, processed_at
+from tracklake.operators.merge import dedupe_source, mark_keys, new_rows, update_where, upsert
 from tracklake.schemas import BRONZE_KEY, PARTITION_COL, SILVER_KEY
 from tracklake.session import scratch_path
 from tracklake.sources.tables import append, only_partitions, partitions_of, read_table, replace_partitions
@@ -81,3 +81,21 @@ def mark_promoted(
     staged = scratch_path(spark, "mark")
     marked.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged)
     replace_partitions(read_table(spark, staged, schema), path)
+
+
+def mark_all_pending(spark: SparkSession, path: str, schema: T.StructType, marker_at: datetime | None) -> list[str]:
+    """``UPDATE t SET datesilver = <time> WHERE datesilver IS NULL``, partition by partition.
+
+    Only load dates holding pending rows are rewritten. The rewritten
+    partitions are materialised first, so the swap reads a stable copy
+    rather than the directories it replaces. Returns the rewritten dates.
+    """
+    current = read_table(spark, path, schema)
+    touched = partitions_of(current.where(is_pending()))
+    if not touched:
+        return []
+    updated = update_where(only_partitions(current, touched), is_pending(), {"datesilver": processed_at(marker_at)})
+    staged = scratch_path(spark, "update")
+    updated.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged)
+    replace_partitions(read_table(spark, staged, schema), path)
+    return touched
