@@ -27,3 +27,16 @@ CASES = [
 def test_storage_job_matches_sql(spark, request, tables, job, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+INGEST = [
+    (jobs.ingest_bronze_job, jobs.INGEST_BRONZE_SQL),
+    (jobs.ingest_changed_snapshots_job, jobs.INGEST_CHANGED_SNAPSHOTS_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", INGEST, ids=[c[0].__name__ for c in INGEST])
+def test_ingest_matches_sql(spark, request, tables, job, sql):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql)

@@ -170,3 +170,11 @@ def test_duplicate_exports_equal_brute_force(spark, sf001):
 def test_landing_latency_sql(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
     assert_same(jobs.landing_latency_job(spark, tables_dir), duck(tables_dir), landing_checks.LANDING_LATENCY_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("name", ["json_multiline_scan", "source_file", "duplicate_playlist_exports"])
+def test_landing_documents_sql(spark, request, tables, name):
+    tables_dir = request.getfixturevalue(tables)
+    job = getattr(jobs, f"{name}_job")
+    assert_same(job(spark, tables_dir), duck(tables_dir), getattr(jobs, f"{name.upper()}_SQL"))

@@ -303,3 +303,37 @@ SELECT count(*) FILTER (WHERE datesilver IS NULL) AS n_marked,
        CAST(0 AS BIGINT) AS n_null
 FROM playlist_bronze
 """
+
+
+def _landing_documents_sql() -> str:
+    from tracklake.jobs.landing import LANDING_DOCUMENTS_SQL
+
+    return LANDING_DOCUMENTS_SQL
+
+
+# Bronze after the 2023-05-20 03:00 UTC ingest: the old rows, then each
+# document whose (id, 20230520) bronze lacks.
+INGEST_BRONZE_SQL = f"""
+WITH {_landing_documents_sql()}
+SELECT id, snapshot_id, "partition", datesilver, file_name, CAST(len(tracks.items) AS INTEGER) AS n_items
+FROM playlist_bronze
+UNION ALL
+SELECT s.id, s.snapshot_id, '20230520', CAST(NULL AS TIMESTAMPTZ), s.file_path, s.n_items
+FROM scanned s
+WHERE NOT EXISTS (SELECT 1 FROM playlist_bronze b WHERE b.id = s.id AND b."partition" = '20230520')
+"""
+
+# Documents of that run whose snapshot differs from every snapshot of the
+# playlist's newest bronze date (or whose id is null or new).
+INGEST_CHANGED_SNAPSHOTS_SQL = f"""
+WITH {_landing_documents_sql()},
+newest AS (SELECT id, max("partition") AS p FROM playlist_bronze WHERE id IS NOT NULL GROUP BY id),
+latest AS (SELECT DISTINCT b.id, b.snapshot_id FROM playlist_bronze b JOIN newest n ON b.id = n.id AND b."partition" = n.p)
+SELECT s.id, s.snapshot_id, '20230520' AS "partition", CAST(NULL AS TIMESTAMPTZ) AS datesilver,
+       s.file_path AS file_name, s.n_items
+FROM scanned s
+WHERE s.id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM newest n WHERE n.id = s.id)
+   OR (EXISTS (SELECT 1 FROM newest n WHERE n.id = s.id)
+       AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.id = s.id AND l.snapshot_id = s.snapshot_id))
+"""

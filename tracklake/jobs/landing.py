@@ -75,3 +75,39 @@ def landing_arrival_partition_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def landing_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_checks.landing_latency(landing_files(spark, tables_dir))
+
+
+# The documents a run at 2023-05-20 03:00 UTC reads, stated in DuckDB's JSON
+# functions: blank files give none, a file that is one JSON value gives the
+# object or each array element, a JSON Lines file its first line, and any
+# other text one all-null document.
+LANDING_DOCUMENTS_SQL = r"""
+f AS (SELECT file_path, ltrim(body, chr(65279)) AS b FROM landing_files
+      WHERE modified_at <= TIMESTAMPTZ '2023-05-20 03:00:00+00'),
+v AS (SELECT file_path,
+             CASE WHEN trim(b, chr(32) || chr(9) || chr(10) || chr(13)) = '' THEN NULL
+                  WHEN json_valid(b) THEN b
+                  WHEN json_valid(split_part(b, chr(10), 1)) THEN split_part(b, chr(10), 1)
+                  ELSE NULL END AS j,
+             trim(b, chr(32) || chr(9) || chr(10) || chr(13)) = '' AS blank
+      FROM f),
+docs AS (
+  SELECT file_path, CAST(NULL AS JSON) AS d FROM v WHERE j IS NULL AND NOT blank
+  UNION ALL SELECT file_path, CAST(j AS JSON) FROM v WHERE json_type(j) = 'OBJECT'
+  UNION ALL SELECT file_path, unnest(json_extract(j, '$[*]')) FROM v WHERE json_type(j) = 'ARRAY'),
+scanned AS (
+  SELECT file_path, json_extract_string(d, '$.id') AS id, json_extract_string(d, '$.snapshot_id') AS snapshot_id,
+         CAST(json_array_length(d, '$.tracks.items') AS INTEGER) AS n_items
+  FROM docs)
+"""
+
+JSON_MULTILINE_SCAN_SQL = f"WITH {LANDING_DOCUMENTS_SQL} SELECT * FROM scanned"
+
+SOURCE_FILE_SQL = f"WITH {LANDING_DOCUMENTS_SQL} SELECT id, file_path AS file_name FROM scanned"
+
+DUPLICATE_PLAYLIST_EXPORTS_SQL = f"""
+WITH {LANDING_DOCUMENTS_SQL}
+SELECT id, count(*) AS n_documents, list_sort(list(DISTINCT file_path)) AS files,
+       count(DISTINCT snapshot_id) = 1 AND count(snapshot_id) = count(*) AS same_snapshot
+FROM scanned WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
