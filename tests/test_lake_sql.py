@@ -40,3 +40,24 @@ INGEST = [
 def test_ingest_matches_sql(spark, request, tables, job, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+FROM_LANDING = [
+    (jobs.create_missing_tables_job, jobs.CREATE_MISSING_TABLES_SQL),
+    (jobs.load_append_job, jobs.LOAD_APPEND_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", FROM_LANDING, ids=[c[0].__name__ for c in FROM_LANDING])
+def test_landing_loads_match_sql(spark, request, tables, job, sql):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.daily_refresh_job, jobs.DAILY_REFRESH_SQL),
+    (jobs.backfill_daily_refresh_job, jobs.BACKFILL_DAILY_REFRESH_SQL),
+], ids=["daily_refresh", "backfill_daily_refresh"])
+def test_daily_runs_match_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), duck(sf001), sql)

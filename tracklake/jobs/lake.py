@@ -337,3 +337,65 @@ WHERE s.id IS NULL
    OR (EXISTS (SELECT 1 FROM newest n WHERE n.id = s.id)
        AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.id = s.id AND l.snapshot_id = s.snapshot_id))
 """
+
+
+_ARTISTS_JSON = '[{"href":"VARCHAR","id":"VARCHAR","name":"VARCHAR","type":"VARCHAR","uri":"VARCHAR"}]'
+
+
+def _landing_silver_sql(run_at: str, partition: str) -> str:
+    """Silver rows of the documents a run at ``run_at`` reads, stamped ``partition``."""
+    docs = _landing_documents_sql().replace("2023-05-20 03:00:00+00", run_at)
+    return f"""
+WITH {docs},
+items AS (SELECT json_extract(d, '$.id') AS pid, unnest(json_extract(d, '$.tracks.items[*]')) AS item FROM docs),
+t AS (SELECT json_extract_string(pid, '$') AS id_playlist, json_extract(item, '$.track') AS tr FROM items)
+SELECT id_playlist,
+       json_extract_string(tr, '$.album.album_type') AS album_type,
+       json_transform(json_extract(tr, '$.album.artists'), '{_ARTISTS_JSON}') AS artistas_album,
+       json_transform(json_extract(tr, '$.album.external_urls'), '{{"spotify":"VARCHAR"}}') AS external_urls,
+       json_extract_string(tr, '$.album.href') AS href_album,
+       json_extract_string(tr, '$.album.id') AS id_album,
+       json_extract_string(tr, '$.album.name') AS name_album,
+       json_extract_string(tr, '$.album.release_date') AS release_date,
+       json_extract_string(tr, '$.album.release_date_precision') AS release_date_precision,
+       CAST(json_extract(tr, '$.album.total_tracks') AS BIGINT) AS total_tracks,
+       json_extract_string(tr, '$.album.type') AS type_album,
+       json_extract_string(tr, '$.album.uri') AS uri_album,
+       json_transform(json_extract(tr, '$.artists'), '{_ARTISTS_JSON}') AS artista_Track,
+       CAST(json_extract(tr, '$.duration_ms') AS BIGINT) AS duration_ms,
+       json_extract_string(tr, '$.external_ids.isrc') AS isrc,
+       json_extract_string(tr, '$.external_urls.spotify') AS spotify,
+       json_extract_string(tr, '$.href') AS href_track,
+       json_extract_string(tr, '$.id') AS id_track,
+       json_extract_string(tr, '$.name') AS name_track,
+       CAST(json_extract(tr, '$.popularity') AS BIGINT) AS popularity_track,
+       CAST(json_extract(tr, '$.track_number') AS BIGINT) AS track_number,
+       json_extract_string(tr, '$.type') AS type_track,
+       json_extract_string(tr, '$.uri') AS uri_track,
+       '{partition}' AS "partition"
+FROM t
+"""
+
+
+# Silver of a fresh lake after one daily run, and the rows of one append-only load.
+CREATE_MISSING_TABLES_SQL = _landing_silver_sql("2023-05-20 03:00:00+00", "20230520")
+LOAD_APPEND_SQL = CREATE_MISSING_TABLES_SQL
+
+
+def _daily_refresh_sql() -> str:
+    from tracklake.plans.promote import _merge_definition, _pending_flattened_sql
+
+    source = f"SELECT * FROM ({_pending_flattened_sql()}) UNION ALL SELECT * FROM ({CREATE_MISSING_TABLES_SQL})"
+    return _merge_definition(source, "SELECT * FROM track_silver")
+
+
+# Silver after the 2023-05-20 run: the pending bronze rows and the day's
+# documents upserted into silver.
+DAILY_REFRESH_SQL = _daily_refresh_sql()
+
+# After the 2023-05-21 run as well: every landing file again, under 20230521,
+# whose keys no earlier silver row holds.
+BACKFILL_DAILY_REFRESH_SQL = (
+    f"SELECT * FROM ({DAILY_REFRESH_SQL}) UNION ALL "
+    f"SELECT * FROM ({_landing_silver_sql('2023-05-21 03:00:00+00', '20230521')})"
+)
