@@ -178,3 +178,10 @@ def test_landing_documents_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     job = getattr(jobs, f"{name}_job")
     assert_same(job(spark, tables_dir), duck(tables_dir), getattr(jobs, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_quarantine_sql(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert_same(jobs.quarantine_malformed_files_job(spark, tables_dir), duck(tables_dir),
+                jobs.QUARANTINE_MALFORMED_FILES_SQL)

@@ -305,10 +305,10 @@ FROM playlist_bronze
 """
 
 
-def _landing_documents_sql() -> str:
-    from tracklake.jobs.landing import LANDING_DOCUMENTS_SQL
+def _landing_documents_sql(run_at: str = "2023-05-20 03:00:00+00") -> str:
+    from tracklake.jobs.landing import landing_documents_sql
 
-    return LANDING_DOCUMENTS_SQL
+    return landing_documents_sql(run_at)
 
 
 # Bronze after the 2023-05-20 03:00 UTC ingest: the old rows, then each
@@ -344,7 +344,7 @@ _ARTISTS_JSON = '[{"href":"VARCHAR","id":"VARCHAR","name":"VARCHAR","type":"VARC
 
 def _landing_silver_sql(run_at: str, partition: str) -> str:
     """Silver rows of the documents a run at ``run_at`` reads, stamped ``partition``."""
-    docs = _landing_documents_sql().replace("2023-05-20 03:00:00+00", run_at)
+    docs = _landing_documents_sql(run_at)
     return f"""
 WITH {docs},
 items AS (SELECT json_extract(d, '$.id') AS pid, unnest(json_extract(d, '$.tracks.items[*]')) AS item FROM docs),

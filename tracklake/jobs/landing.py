@@ -77,14 +77,17 @@ def landing_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_checks.landing_latency(landing_files(spark, tables_dir))
 
 
-# The documents a run at 2023-05-20 03:00 UTC reads, stated in DuckDB's JSON
-# functions: blank files give none, a file that is one JSON value gives the
-# object or each array element, a JSON Lines file its first line, and any
-# other text one all-null document.
-LANDING_DOCUMENTS_SQL = r"""
-f AS (SELECT file_path, ltrim(body, chr(65279)) AS b FROM landing_files
-      WHERE modified_at <= TIMESTAMPTZ '2023-05-20 03:00:00+00'),
-v AS (SELECT file_path,
+def landing_documents_sql(run_at: str | None = "2023-05-20 03:00:00+00") -> str:
+    """CTEs ending in ``scanned``: the documents a run at ``run_at`` reads (all files when None).
+
+    Stated in DuckDB's JSON functions: blank files give none, a file that
+    is one JSON value gives the object or each array element, a JSON Lines
+    file its first line, and any other text one all-null document.
+    """
+    present = f"WHERE modified_at <= TIMESTAMPTZ '{run_at}'" if run_at else ""
+    return rf"""
+f AS (SELECT file_path, modified_at, ltrim(body, chr(65279)) AS b FROM landing_files {present}),
+v AS (SELECT file_path, modified_at,
              CASE WHEN trim(b, chr(32) || chr(9) || chr(10) || chr(13)) = '' THEN NULL
                   WHEN json_valid(b) THEN b
                   WHEN json_valid(split_part(b, chr(10), 1)) THEN split_part(b, chr(10), 1)
@@ -92,16 +95,20 @@ v AS (SELECT file_path,
              trim(b, chr(32) || chr(9) || chr(10) || chr(13)) = '' AS blank
       FROM f),
 docs AS (
-  SELECT file_path, CAST(NULL AS JSON) AS d FROM v WHERE j IS NULL AND NOT blank
-  UNION ALL SELECT file_path, CAST(j AS JSON) FROM v WHERE json_type(j) = 'OBJECT'
-  UNION ALL SELECT file_path, unnest(json_extract(j, '$[*]')) FROM v WHERE json_type(j) = 'ARRAY'),
+  SELECT file_path, modified_at, CAST(NULL AS JSON) AS d FROM v WHERE j IS NULL AND NOT blank
+  UNION ALL SELECT file_path, modified_at, CAST(j AS JSON) FROM v WHERE json_type(j) = 'OBJECT'
+  UNION ALL SELECT file_path, modified_at, unnest(json_extract(j, '$[*]')) FROM v WHERE json_type(j) = 'ARRAY'),
 scanned AS (
-  SELECT file_path, json_extract_string(d, '$.id') AS id, json_extract_string(d, '$.snapshot_id') AS snapshot_id,
+  SELECT file_path, modified_at, json_extract_string(d, '$.id') AS id,
+         json_extract_string(d, '$.snapshot_id') AS snapshot_id,
          CAST(json_array_length(d, '$.tracks.items') AS INTEGER) AS n_items
   FROM docs)
 """
 
-JSON_MULTILINE_SCAN_SQL = f"WITH {LANDING_DOCUMENTS_SQL} SELECT * FROM scanned"
+
+LANDING_DOCUMENTS_SQL = landing_documents_sql()
+
+JSON_MULTILINE_SCAN_SQL = f"WITH {LANDING_DOCUMENTS_SQL} SELECT file_path, id, snapshot_id, n_items FROM scanned"
 
 SOURCE_FILE_SQL = f"WITH {LANDING_DOCUMENTS_SQL} SELECT id, file_path AS file_name FROM scanned"
 
@@ -111,3 +118,25 @@ SELECT id, count(*) AS n_documents, list_sort(list(DISTINCT file_path)) AS files
        count(DISTINCT snapshot_id) = 1 AND count(snapshot_id) = count(*) AS same_snapshot
 FROM scanned WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
 """
+
+# Quarantine reasons in DuckDB's JSON functions: blank, one complete value
+# (then a document without an id), a JSON Lines file (a complete first line
+# with more after it), or unparsable.
+QUARANTINE_MALFORMED_FILES_SQL = r"""
+WITH f AS (SELECT file_path, modified_at, size_bytes, ltrim(body, chr(65279)) AS b FROM landing_files),
+c AS (SELECT *,
+        CASE WHEN trim(b, chr(32) || chr(9) || chr(10) || chr(13)) = '' THEN 'empty'
+             WHEN json_valid(b) THEN
+               CASE WHEN json_type(b) = 'OBJECT' THEN
+                      CASE WHEN coalesce(json_extract_string(b, '$.id'), '') = '' THEN 'missing_id' END
+                    WHEN json_type(b) = 'ARRAY' THEN
+                      CASE WHEN coalesce(list_bool_or([coalesce(json_extract_string(x, '$.id'), '') = ''
+                                                       OR json_type(x) <> 'OBJECT'
+                                                       for x in json_extract(b, '$[*]')]), false)
+                           THEN 'missing_id' END
+                    ELSE 'missing_id' END
+             WHEN json_valid(split_part(b, chr(10), 1)) THEN 'trailing_data'
+             ELSE 'unparsable' END AS reason
+      FROM f)
+SELECT file_path, reason, modified_at, size_bytes FROM c WHERE reason IS NOT NULL
+"""
