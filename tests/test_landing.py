@@ -14,7 +14,6 @@ from tracklake.functions.control import item_count
 from tracklake.functions.jsontext import classify
 from tracklake.jobs import landing as jobs
 from tracklake.operators import landing_checks
-from tracklake.schemas import document_schema
 from tracklake.sources.landing import list_landing, parse_documents, present_at, read_json_documents
 
 

@@ -11,9 +11,11 @@ which partitions they rewrite. The semantics follow SQL ``MERGE``:
 * a target row matched by two source rows is ambiguous and fails the
   merge before anything is written.
 
-Skew: rows with a null key part are split off before any join when keys
-compare with ``=`` (they can never match, and hashing them would send them
-all to one task); repeated keys are counted with a map-side combined
+Skew: when keys compare with ``=`` a row with a null key part can never
+match, but hashing it by that key would send every such row to one task.
+Its first join-key column is salted with a value unique to the row and
+unlike any real key instead, so those rows spread evenly and the source is
+read in one pass. Repeated keys are counted with a map-side combined
 aggregation and replicated with ``array_repeat`` instead of being
 multiplied by a join.
 """
@@ -29,6 +31,10 @@ from pyspark.sql import functions as F
 from tracklake.schemas import MARKER_COL, SILVER_KEY
 
 
+# Prefix of the salt given to keys with a null part; no real key starts with it.
+NEVER_MATCHES = "\u0000"
+
+
 class AmbiguousMergeError(RuntimeError):
     """Several source rows match one target row."""
 
@@ -37,30 +43,44 @@ def keys_complete(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> list | Column:
-    if not null_safe:
-        return list(keys)
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def _join_keys(df: DataFrame, keys: Sequence[str], prefix: str, null_safe: bool) -> DataFrame:
+    """``df`` with its keys copied to ``prefix0..n`` for joining.
+
+    With ``=`` keys, a row whose key has a null part gets, in place of its
+    first key, a value unique to the row that no real key can equal: it
+    still matches nothing, and no longer hashes with all the other nulls.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        col = F.col(k)
+        if i == 0 and not null_safe:
+            salt = F.concat(F.lit(NEVER_MATCHES), F.monotonically_increasing_id().cast("string"))
+            col = F.when(keys_complete(keys), col.cast("string")).otherwise(salt)
+        cols.append(col.alias(f"{prefix}{i}"))
+    return df.select("*", *cols)
 
 
-def _split(df: DataFrame, keys: Sequence[str], null_safe: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Rows that can match, and (for ``=`` keys) rows that never can."""
-    if null_safe:
-        return df, None
-    return df.where(keys_complete(keys)), df.where(~keys_complete(keys))
+def _key_frame(df: DataFrame, keys: Sequence[str], prefix: str, null_safe: bool) -> DataFrame:
+    """Distinct keys that can match: complete ones for ``=``, all for ``<=>``."""
+    rows = df if null_safe else df.where(keys_complete(keys))
+    cols = [
+        (F.col(k).cast("string") if i == 0 and not null_safe else F.col(k)).alias(f"{prefix}{i}")
+        for i, k in enumerate(keys)
+    ]
+    return rows.select(*cols).distinct()
 
 
-def _union(parts: list[DataFrame | None]) -> DataFrame:
-    present = [p for p in parts if p is not None]
-    return reduce(lambda a, b: a.unionByName(b), present)
+def _on(keys: Sequence[str], left: str, right: str, null_safe: bool) -> Column:
+    pairs = [(F.col(f"{left}{i}"), F.col(f"{right}{i}")) for i in range(len(keys))]
+    return reduce(lambda a, b: a & b, [l.eqNullSafe(r) if null_safe else l == r for l, r in pairs])
 
 
 def _anti(left: DataFrame, right_keys: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
-    if not null_safe:
-        return left.join(right_keys, list(keys), "left_anti")
-    r = right_keys.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond, "left_anti")
+    """Rows of ``left`` whose key is not among ``right_keys`` (one pass over ``left``)."""
+    cols = left.columns
+    probe = _join_keys(left, keys, "_l", null_safe)
+    build = _key_frame(right_keys, keys, "_r", null_safe)
+    return probe.join(build, _on(keys, "_l", "_r", null_safe), "left_anti").select(*cols)
 
 
 def new_rows(
@@ -73,12 +93,7 @@ def new_rows(
 
     Source rows are not deduplicated: every unmatched one is inserted.
     """
-    matchable, never = _split(source, keys, null_safe)
-    target_keys = target.select(*keys)
-    if not null_safe:
-        target_keys = target_keys.where(keys_complete(keys))
-    inserted = _anti(matchable, target_keys.distinct(), keys, null_safe)
-    return _union([inserted, never])
+    return _anti(source, target.select(*keys), keys, null_safe)
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -86,10 +101,13 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return target.unionByName(new_rows(target, source, keys, null_safe).select(*target.columns))
 
 
+def _matchable(df: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    return df if null_safe else df.where(keys_complete(keys))
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
     """Keys occurring more than once, with their row count ``n``."""
-    matchable, _ = _split(df, keys, null_safe)
-    return matchable.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return _matchable(df, keys, null_safe).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
 def ambiguous_keys(
@@ -103,8 +121,7 @@ def ambiguous_keys(
     Columns: the keys, ``source_rows`` and ``target_rows``.
     """
     src = repeated_keys(source, keys, null_safe).withColumnRenamed("n", "source_rows")
-    matchable, _ = _split(target, keys, null_safe)
-    tgt = matchable.groupBy(*keys).agg(F.count(F.lit(1)).alias("target_rows"))
+    tgt = _matchable(target, keys, null_safe).groupBy(*keys).agg(F.count(F.lit(1)).alias("target_rows"))
     if not null_safe:
         return src.join(tgt, list(keys), "inner")
     t = tgt.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "target_rows")
@@ -137,23 +154,22 @@ def upsert(
         check_unambiguous(target, source, keys, null_safe)
     cols = target.columns
     src = source.select(*cols)
-    src_match, src_never = _split(src, keys, null_safe)
-    tgt_match, tgt_never = _split(target, keys, null_safe)
-
-    kept = _anti(tgt_match, src_match.select(*keys).distinct(), keys, null_safe)
-
-    copies = tgt_match.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    if null_safe:
-        c = copies.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "_copies")
-        cond = reduce(lambda a, b: a & b, [src_match[k].eqNullSafe(c[f"_c_{k}"]) for k in keys])
-        joined = src_match.join(c, cond, "left")
-    else:
-        joined = src_match.join(copies, list(keys), "left")
+    kept = _anti(target, src, keys, null_safe)
+    copies = (
+        _matchable(target, keys, null_safe)
+        .groupBy(*[
+            (F.col(k).cast("string") if i == 0 and not null_safe else F.col(k)).alias(f"_c{i}")
+            for i, k in enumerate(keys)
+        ])
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    probe = _join_keys(src, keys, "_s", null_safe)
+    joined = probe.join(copies, _on(keys, "_s", "_c", null_safe), "left")
     written = joined.select(
         *cols,
         F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("_copies"), F.lit(1)).cast("int"))).alias("_n"),
     ).select(*cols)
-    return _union([kept, tgt_never, written, src_never]).select(*cols)
+    return kept.unionByName(written)
 
 
 def dedupe_source(
