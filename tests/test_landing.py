@@ -184,3 +184,20 @@ def test_quarantine_sql(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
     assert_same(jobs.quarantine_malformed_files_job(spark, tables_dir), duck(tables_dir),
                 jobs.QUARANTINE_MALFORMED_FILES_SQL)
+
+
+def test_quarantine_ingest_sends_loadable_files_on(spark, sf001, scratch):
+    from tracklake.plans.ingest import ingest_with_quarantine
+    from tracklake.plans.lake import Lake
+    from tracklake.schemas import bronze_schema
+    from tracklake.sources.tables import read_table
+
+    lake = Lake.at(os.path.join(scratch, "lake"))
+    files = jobs.landing_files(spark, sf001)
+    run_at = datetime(2030, 1, 1, tzinfo=timezone.utc)
+    ingest_with_quarantine(spark, lake, files, run_at, os.path.join(scratch, "q"))
+    quarantined = {r.file_path for r in read_table(spark, os.path.join(scratch, "q", "files")).collect()}
+    loaded = {r.file_name for r in read_table(spark, lake.bronze, bronze_schema()).collect()}
+    every = {r.file_path for r in files.collect()}
+    assert quarantined and not quarantined & loaded
+    assert loaded | quarantined == every

@@ -58,7 +58,20 @@ def null_marker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_checks.quarantine(landing_files(spark, tables_dir))
+    """Faulty landing files set aside in a quarantine table while the rest are ingested."""
+    from tracklake.jobs.lake import stage_lake
+    from tracklake.plans.ingest import ingest_with_quarantine
+    from tracklake.sources.tables import read_table, table_exists
+
+    lake = stage_lake(spark, tables_dir, "quarantine", with_tables=False)
+    quarantine_path = lake.bronze.rsplit("/", 1)[0] + "/quarantine"
+    files = landing_files(spark, tables_dir)
+    # Every file, whatever its time: the run is placed after the newest one.
+    newest = files.agg(F.max("modified_at")).first()[0]
+    ingest_with_quarantine(spark, lake, files, newest or LANDING_RUN_AT, quarantine_path)
+    if not table_exists(spark, quarantine_path + "/files"):
+        return landing_checks.quarantine(files.limit(0))
+    return read_table(spark, quarantine_path + "/files").select("file_path", "reason", "modified_at", "size_bytes")
 
 
 def landing_schema_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
