@@ -85,3 +85,19 @@ def test_checksum_tells_multisets_apart(spark):
     c = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k int, v string")
     assert tables.checksum(a) == tables.checksum(b)
     assert tables.checksum(a) != tables.checksum(c)
+
+
+def test_retention_drops_old_partitions_and_leaves_the_rest_untouched(spark, sf001, scratch):
+    path = os.path.join(scratch, "ret")
+    tables.overwrite(silver_table(spark, sf001), path, ("partition",))
+    listing = lambda: {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
+                       if d.startswith("partition=") and glob.glob(os.path.join(path, d, "*.parquet"))}
+    before = listing()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS retention_test LOCATION '{os.path.join(scratch, 'db')}'")
+    tables.register_table(spark, "retention_test.tracks", path, silver_schema())
+    dropped = tables.delete_partitions_before(spark, "retention_test.tracks", "20230511")
+    after = listing()
+    assert dropped == [p for p in tables.partitions_of(silver_table(spark, sf001)) if p < "20230511"]
+    assert set(after) == {d for d in before if d >= "partition=20230511"}
+    assert all(after[d] == before[d] for d in after)
+    spark.sql("DROP DATABASE retention_test CASCADE")
