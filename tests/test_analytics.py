@@ -190,3 +190,26 @@ def test_heavy_hitters_bounds(spark, request, tables):
     assert all(k in got for k, c in exact.items() if c >= 0.01 * n)
     assert all(exact[k] >= 0.005 * n for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.005 * n for k in got)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("long_playlist", [1, 5, 20])
+def test_cooccurrence_with_long_playlists_matches_sql(spark, request, tables, long_playlist):
+    tables_dir = request.getfixturevalue(tables)
+    got = similarity.track_cooccurrence(silver(spark, tables_dir), long_playlist=long_playlist)
+    assert_same(got, duck(tables_dir), similarity.TRACK_COOCCURRENCE_SQL)
+
+
+def test_cooccurrence_on_made_up_long_playlists(spark):
+    # Made-up playlists: three long copies sharing tracks, plus short ones.
+    rows = []
+    long_tracks = [f"t{i:02d}" for i in range(12)]
+    for p in ("L1", "L2", "L3"):
+        rows += [(p, t, "20230101") for t in long_tracks]
+    rows += [("S1", "t00", "20230101"), ("S1", "x1", "20230101"), ("S2", "t00", "20230101"), ("S2", "x1", "20230101"),
+             ("S3", "x1", "20230101"), ("S3", "t00", "20230101"), ("S3", "t01", "20230101")]
+    df = spark.createDataFrame(rows, "id_playlist string, id_track string, partition string")
+    exact = {(r.id_track_a, r.id_track_b): r.support for r in similarity.track_cooccurrence(df, "20230101", long_playlist=10_000).collect()}
+    split = {(r.id_track_a, r.id_track_b): r.support for r in similarity.track_cooccurrence(df, "20230101", long_playlist=4).collect()}
+    assert exact == split
+    assert exact[("t00", "t01")] == 4 and exact[("t00", "x1")] == 3 and exact[("t02", "t03")] == 3
