@@ -61,3 +61,34 @@ def test_landing_loads_match_sql(spark, request, tables, job, sql):
 ], ids=["daily_refresh", "backfill_daily_refresh"])
 def test_daily_runs_match_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_schema_evolution_adds_album_popularity(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    out = jobs.ingest_schema_evolution_job(spark, tables_dir)
+    cols = out.columns
+    assert cols[cols.index("name_album") + 1] == "popularity_album"
+    assert_same(out, duck(tables_dir), jobs.INGEST_SCHEMA_EVOLUTION_SQL)
+
+
+def test_schema_evolution_leaves_older_rows_null(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tracklake.jobs.landing import landing_files
+    from tracklake.plans.ingest import ingest_bronze
+    from tracklake.sources.schema_evolution import widened_document_schema
+    from tracklake.sources.tables import read_table
+
+    lake = jobs.stage_lake(spark, sf001, "evolution-test", with_tables=False)
+    from tracklake.sources import tables as t
+
+    t.overwrite(spark.read.parquet(f"{sf001}/playlist_bronze.parquet"), lake.bronze, ("partition",))
+    files = landing_files(spark, sf001)
+    schema = widened_document_schema(files)
+    ingest_bronze(spark, lake, files, jobs.LANDING_RUN_AT, doc_schema=schema)
+    widened = read_table(spark, lake.bronze, merge_schema=True)
+    items = widened.select("partition", F.explode("tracks.items").alias("i"))
+    old = items.where(F.col("partition") != "20230520").where(F.col("i.track.album.popularity").isNotNull()).count()
+    new = items.where(F.col("partition") == "20230520").where(F.col("i.track.album.popularity").isNotNull()).count()
+    assert old == 0 and new > 0

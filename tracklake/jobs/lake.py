@@ -18,7 +18,7 @@ from tracklake.jobs.landing import LANDING_RUN_AT, landing_files
 from tracklake.jobs.reports import bronze, silver
 from tracklake.operators.reports import bronze_scalars
 from tracklake.plans.daily import PROMOTION_DELAY, backfill, daily_refresh, load_append
-from tracklake.plans.ingest import changed_documents, ingest_bronze, landing_batch
+from tracklake.plans.ingest import bronze_schema_for, changed_documents, ingest_bronze, landing_batch
 from tracklake.plans.lake import Lake
 from tracklake.plans.merges import mark_all_pending
 from tracklake.plans.promote import promote_silver
@@ -213,7 +213,9 @@ def ingest_schema_evolution_job(spark: SparkSession, tables_dir: str) -> DataFra
     files = landing_files(spark, tables_dir)
     schema = widened_document_schema(files)
     partition = ingest_bronze(spark, lake, files, LANDING_RUN_AT, doc_schema=schema)
-    widened = tables.read_table(spark, lake.bronze, merge_schema=True)
+    # Read with the widened schema declared: fields keep name order (a merged
+    # read would append the new field last) and older files read it as null.
+    widened = tables.read_table(spark, lake.bronze, bronze_schema_for(schema))
     return flatten_tracks(days(widened, partition))
 
 
@@ -342,8 +344,15 @@ WHERE s.id IS NULL
 _ARTISTS_JSON = '[{"href":"VARCHAR","id":"VARCHAR","name":"VARCHAR","type":"VARCHAR","uri":"VARCHAR"}]'
 
 
-def _landing_silver_sql(run_at: str, partition: str) -> str:
-    """Silver rows of the documents a run at ``run_at`` reads, stamped ``partition``."""
+def _landing_silver_sql(run_at: str, partition: str, album_popularity: bool = False) -> str:
+    """Silver rows of the documents a run at ``run_at`` reads, stamped ``partition``.
+
+    With ``album_popularity`` the album's popularity, which some documents
+    carry, follows ``name_album`` as ``popularity_album``.
+    """
+    popularity = (
+        "CAST(json_extract(tr, '$.album.popularity') AS BIGINT) AS popularity_album," if album_popularity else ""
+    )
     docs = _landing_documents_sql(run_at)
     return f"""
 WITH {docs},
@@ -356,6 +365,7 @@ SELECT id_playlist,
        json_extract_string(tr, '$.album.href') AS href_album,
        json_extract_string(tr, '$.album.id') AS id_album,
        json_extract_string(tr, '$.album.name') AS name_album,
+       {popularity}
        json_extract_string(tr, '$.album.release_date') AS release_date,
        json_extract_string(tr, '$.album.release_date_precision') AS release_date_precision,
        CAST(json_extract(tr, '$.album.total_tracks') AS BIGINT) AS total_tracks,
@@ -399,3 +409,7 @@ BACKFILL_DAILY_REFRESH_SQL = (
     f"SELECT * FROM ({DAILY_REFRESH_SQL}) UNION ALL "
     f"SELECT * FROM ({_landing_silver_sql('2023-05-21 03:00:00+00', '20230521')})"
 )
+
+
+# The run's flattened rows once the document schema gains the album popularity.
+INGEST_SCHEMA_EVOLUTION_SQL = _landing_silver_sql("2023-05-20 03:00:00+00", "20230520", album_popularity=True)
