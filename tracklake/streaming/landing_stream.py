@@ -42,7 +42,7 @@ from tracklake.schemas import (
     struct_type,
 )
 from tracklake.sources.landing import parse_documents
-from tracklake.sources.tables import append, only_partitions, partitions_of, read_table
+from tracklake.sources.tables import append, only_partitions, partitions_of, read_table, replace_partitions
 
 
 ARRIVED_COL = "_arrived_at"
@@ -185,15 +185,50 @@ def running_item_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def start_running_counts(files: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Keep ``output`` equal to the running counts: each batch rewrites the complete result."""
+COUNT_BUCKETS = 64
+COUNTS_DDL = "id_playlist string, qtd bigint, bucket string"
+
+
+def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts table a running-count stream keeps: playlists with at least one item."""
+    counts = read_table(spark, output, struct_type(COUNTS_DDL), partition_by=("bucket",), missing_ok=True)
+    return counts.where(F.col("qtd") > 0).select("id_playlist", "qtd")
+
+
+def start_running_counts(files: DataFrame, output: str, checkpoint: str, buckets: int = COUNT_BUCKETS) -> StreamingQuery:
+    """Keep ``output`` equal to the running counts, merging each batch's changes.
+
+    The aggregation runs in update mode, so a micro-batch carries only the
+    playlists whose count changed, with their new totals. The counts table
+    is partitioned into hash buckets of the playlist id; a batch rewrites
+    only the buckets it touches (from a staged copy, by dynamic partition
+    overwrite), and replaying a batch writes the same totals again.
+    """
+    spark = files.sparkSession
+    schema = struct_type(COUNTS_DDL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("qtd") > 0).write.mode("overwrite").parquet(output)
+        changed = batch.select(
+            "id_playlist", "qtd", F.pmod(F.xxhash64("id_playlist"), F.lit(buckets)).cast("string").alias("bucket")
+        ).persist()
+        try:
+            # One value per touched bucket: at most ``buckets`` of them.
+            touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
+            if not touched:
+                return
+            current = only_partitions(
+                read_table(spark, output, schema, partition_by=("bucket",), missing_ok=True), touched, "bucket"
+            )
+            merged = current.join(changed.select("id_playlist"), "id_playlist", "left_anti").unionByName(changed)
+            staged = f"{checkpoint.rstrip('/')}/_staged/{batch_id}"
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
+            replace_partitions(read_table(spark, staged, schema, partition_by=("bucket",)), output, ("bucket",))
+        finally:
+            changed.unpersist()
 
     return (
         running_item_counts(files)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
