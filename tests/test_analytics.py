@@ -213,3 +213,26 @@ def test_cooccurrence_on_made_up_long_playlists(spark):
     split = {(r.id_track_a, r.id_track_b): r.support for r in similarity.track_cooccurrence(df, "20230101", long_playlist=4).collect()}
     assert exact == split
     assert exact[("t00", "t01")] == 4 and exact[("t00", "x1")] == 3 and exact[("t02", "t03")] == 3
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_prefix_filter_on_random_overlapping_sets(spark, threshold):
+    import random
+
+    rng = random.Random(7)
+    pool = [f"t{i:03d}" for i in range(60)]
+    # Made-up playlists drawn from a small pool, so many pairs overlap.
+    sets = {f"p{i:03d}": set(rng.sample(pool, rng.randint(5, 40))) for i in range(80)}
+    rows = [(p, t, "20230101") for p, ts in sets.items() for t in ts]
+    df = spark.createDataFrame(rows, "id_playlist string, id_track string, partition string")
+    got = {(r.id_playlist_a, r.id_playlist_b): r.jaccard
+           for r in similarity.playlist_similarity(df, "20230101", threshold=threshold).collect()}
+    names = sorted(sets)
+    want = {}
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if j >= threshold:
+                want[(a, b)] = j
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
