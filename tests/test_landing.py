@@ -201,3 +201,19 @@ def test_quarantine_ingest_sends_loadable_files_on(spark, sf001, scratch):
     every = {r.file_path for r in files.collect()}
     assert quarantined and not quarantined & loaded
     assert loaded | quarantined == every
+
+
+def test_schema_drift_on_the_tables_agrees_with_a_widened_parse(spark, sf001):
+    from tracklake.operators.landing_checks import loadable
+    from tracklake.sources.schema_evolution import widened_document_schema
+
+    files = jobs.landing_files(spark, sf001)
+    drift = {(r.kind, r.field_path): (r.n_documents, r.n_files) for r in jobs.landing_schema_drift_job(spark, sf001).collect()}
+    key = ("extra", "tracks.items[].track.album.popularity")
+    assert key in drift
+    assert all(n_files <= n_docs for n_docs, n_files in drift.values())
+    docs = parse_documents(loadable(files), widened_document_schema(files))
+    with_popularity = docs.where(
+        F.exists(F.coalesce(F.col("tracks.items"), F.array()), lambda i: i["track"]["album"]["popularity"].isNotNull())
+    ).count()
+    assert drift[key][0] >= with_popularity > 0
