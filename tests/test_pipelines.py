@@ -103,3 +103,22 @@ def test_load_append_doubles_on_rerun(spark, sf001, scratch):
     load_append(spark, b, s, files, LANDING_RUN_AT, "America/Sao_Paulo")
     assert read_table(spark, s, silver_schema()).count() == 2 * once
     assert "datesilver" not in read_table(spark, b, partition_by=()).columns
+
+
+def test_promotion_of_empty_playlists_writes_nothing(spark, sf001, scratch):
+    from tracklake.plans.lake import Lake
+    from tracklake.sources.tables import overwrite
+
+    lake = Lake.at(os.path.join(scratch, "lake"))
+    given = spark.read.parquet(os.path.join(sf001, "playlist_bronze.parquet"))
+    # Made-up pending rows: real documents whose item lists were emptied.
+    emptied = given.where(F.col("datesilver").isNull()).limit(3).withColumn(
+        "tracks", F.struct(F.col("tracks.href").alias("href"), F.expr("slice(tracks.items, 1, 0)").alias("items"))
+    )
+    overwrite(emptied, lake.bronze, ("partition",))
+    overwrite(spark.read.parquet(os.path.join(sf001, "track_silver.parquet")), lake.silver, ("partition",))
+    before = rows_of_spark(jobs.read_silver(spark, lake))
+    stats = promote_silver(spark, lake, jobs.MARKER_AT)
+    assert stats["n_rows"] == 0 and stats["n_pending"] == 3
+    assert rows_of_spark(jobs.read_silver(spark, lake)) == before
+    assert jobs.read_bronze(spark, lake).where(F.col("datesilver").isNull()).count() == 3
