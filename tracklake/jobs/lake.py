@@ -18,8 +18,8 @@ from tracklake.jobs.landing import LANDING_RUN_AT, landing_files
 from tracklake.jobs.reports import bronze, silver
 from tracklake.operators.reports import bronze_scalars
 from tracklake.plans.daily import PROMOTION_DELAY, backfill, daily_refresh, load_append
-from tracklake.plans.ingest import bronze_schema_for, changed_documents, ingest_bronze, landing_batch
-from tracklake.plans.lake import Lake
+from tracklake.plans.ingest import changed_documents, ingest_bronze, landing_batch
+from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schema
 from tracklake.plans.merges import mark_all_pending
 from tracklake.plans.promote import promote_silver
 from tracklake.schemas import DEFAULT_TIME_ZONE, PARTITION_COL, bronze_schema, silver_schema
@@ -211,14 +211,19 @@ def ingest_schema_evolution_job(spark: SparkSession, tables_dir: str) -> DataFra
     lake = stage_lake(spark, tables_dir, "evolution", with_tables=False)
     tables.overwrite(bronze(spark, tables_dir), lake.bronze, (PARTITION_COL,))
     files = landing_files(spark, tables_dir)
-    schema = widened_document_schema(files)
-    partition = ingest_bronze(spark, lake, files, LANDING_RUN_AT, doc_schema=schema)
-    # Read with the widened schema declared: fields keep name order (a merged
-    # read would append the new field last) and older files read it as null.
-    widened = tables.read_table(spark, lake.bronze, bronze_schema_for(schema))
+    partition = ingest_bronze(spark, lake, files, LANDING_RUN_AT, doc_schema=widened_document_schema(files))
+    widened = tables.read_table(spark, lake.bronze, stored_bronze_schema(spark, lake))
     return flatten_tracks(days(widened, partition))
 
 
+def daily_refresh_new_album_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after a daily run whose landing albums carry a field that no table had."""
+    lake = stage_lake(spark, tables_dir, "daily-new-fields")
+    files = landing_files(spark, tables_dir)
+    daily_refresh(spark, lake, files, LANDING_RUN_AT, doc_schema=widened_document_schema(files))
+    return tables.read_table(spark, lake.silver, stored_silver_schema(spark, lake))
+
+
 def promote_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending bronze rows promoted into silver with the 03:10 marker."""
     lake = stage_lake(spark, tables_dir, "promote")

@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.schemas import MARKER_COL, SILVER_KEY
@@ -201,6 +201,26 @@ def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column
     )
 
 
+def mark_rows(df: DataFrame, read: DataFrame, value: Column, marker: str = MARKER_COL) -> DataFrame:
+    """Set ``marker`` on the still-pending rows that are in ``read``, and on no others.
+
+    A row is known by all its columns, its source file among them, so one
+    that arrived after the read stays pending even if its key is null or
+    equals a key that was read. Of several equal rows only as many are
+    marked as were read. Columns that only ``df`` has play no part, as rows
+    may have gained null ones since.
+    """
+    columns = sorted(c for c in read.columns if c != marker)
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    known = [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_h{seed}") for seed in (0, 1)]
+    copies = read.select(*known).groupBy("_h0", "_h1").agg(F.count(F.lit(1)).alias("_copies"))
+    waiting = df.where(F.col(marker).isNull()).select("*", *known)
+    place = F.row_number().over(Window.partitionBy("_h0", "_h1").orderBy("_h0"))
+    marked = waiting.withColumn("_place", place).join(copies, ["_h0", "_h1"], "left").withColumn(
+        marker, F.when(F.col("_place") <= F.col("_copies"), value))
+    return df.where(F.col(marker).isNotNull()).unionByName(marked.select(*df.columns))
+
+
 def mark_keys(
     df: DataFrame,
     read_keys: DataFrame,

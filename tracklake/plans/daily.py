@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklake.functions.control import load_date, utc
 from tracklake.operators.nested import flatten_tracks
@@ -34,10 +35,15 @@ def daily_refresh(
     run_at: datetime,
     marker_at: datetime | None = None,
     null_safe: bool = False,
+    doc_schema: T.StructType | None = None,
 ) -> dict[str, object]:
-    """Ingest at ``run_at``, then promote with marker ``marker_at`` (default: ten minutes later)."""
+    """Ingest at ``run_at``, then promote with marker ``marker_at`` (default: ten minutes later).
+
+    With a ``doc_schema`` wider than bronze's, bronze gains its fields and
+    silver the columns of its album fields, for this run and all later ones.
+    """
     run_at = utc(run_at)
-    partition = ingest_bronze(spark, lake, landing, run_at, null_safe=null_safe)
+    partition = ingest_bronze(spark, lake, landing, run_at, doc_schema, null_safe)
     stats = promote_silver(spark, lake, marker_at or run_at + PROMOTION_DELAY, null_safe=null_safe)
     return {"partition": partition, **stats}
 

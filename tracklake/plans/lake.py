@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from tracklake.schemas import DEFAULT_TIME_ZONE
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+
+from tracklake.operators.nested import flatten_tracks
+from tracklake.schemas import DEFAULT_TIME_ZONE, PARTITION_COL, bronze_schema_for, document_schema, silver_schema
+from tracklake.sources.schema_evolution import widen
+from tracklake.sources.tables import merged_schema
 
 
 @dataclass(frozen=True)
@@ -25,3 +31,30 @@ class Lake:
     def at(cls, root: str, tz: str = DEFAULT_TIME_ZONE) -> "Lake":
         root = root.rstrip("/")
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/_journal", tz)
+
+
+def stored_document_schema(spark: SparkSession, lake: Lake) -> T.StructType:
+    """The declared document schema with every field that bronze has gained since."""
+    declared = document_schema()
+    stored = merged_schema(spark, lake.bronze)
+    if stored is None:
+        return declared
+    control = set(bronze_schema_for(T.StructType([])).fieldNames())
+    return widen(declared, T.StructType([f for f in stored.fields if f.name not in control]))
+
+
+def stored_bronze_schema(spark: SparkSession, lake: Lake) -> T.StructType:
+    """Bronze's columns as they are now; files from before a field existed read it as null."""
+    return bronze_schema_for(stored_document_schema(spark, lake))
+
+
+def stored_silver_schema(spark: SparkSession, lake: Lake) -> T.StructType:
+    """Silver's columns as they are now or will be after the next promotion.
+
+    Every album field of bronze has its column, in album field order;
+    columns that only silver has come before the load date.
+    """
+    flat = flatten_tracks(spark.createDataFrame([], stored_bronze_schema(spark, lake))).schema
+    stored = merged_schema(spark, lake.silver) or silver_schema()
+    own = [T.StructField(f.name, f.dataType) for f in stored.fields if f.name not in flat.fieldNames()]
+    return T.StructType([f for f in flat.fields if f.name != PARTITION_COL] + own + [flat[PARTITION_COL]])

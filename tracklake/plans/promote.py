@@ -15,6 +15,10 @@ from its journal: republishing the same result is idempotent, so rows with
 null key parts or repeated keys are neither doubled nor rejected, and only
 the journaled read set is marked, with the restart's marker time. A run
 stopped before ``result`` changed no table and is abandoned.
+
+A result is only good as long as nobody else changes the silver partitions
+it holds. So whatever writes to silver finishes open promotions first:
+every promotion does, and :mod:`tracklake.plans.upkeep` does for the rest.
 """
 
 from __future__ import annotations
@@ -27,10 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.control import item_count_or_zero, pending, processed_at, utc
-from tracklake.operators.merge import dedupe_source, mark_keys, upsert
+from tracklake.operators.merge import dedupe_source, mark_rows, upsert
 from tracklake.operators.nested import flatten_tracks
-from tracklake.plans.lake import Lake
-from tracklake.schemas import BRONZE_KEY, PARTITION_COL, SILVER_KEY, bronze_schema, silver_schema, struct_type
+from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schema
+from tracklake.schemas import PARTITION_COL, SILVER_KEY, struct_type
 from tracklake.sources.tables import only_partitions, partitions_of, read_table, replace_partitions
 
 STATE_DDL = "batch_id string, stage string, recorded_at timestamp"
@@ -58,11 +62,10 @@ def journal_state(spark: SparkSession, lake: Lake) -> DataFrame:
     return rows.groupBy("batch_id").agg(F.collect_set("stage").alias("stages"))
 
 
-def _interrupted(spark: SparkSession, lake: Lake) -> list[tuple[str, list[str]]]:
-    # One row per past promotion: a handful per day, never data rows.
-    rows = journal_state(spark, lake).collect()
-    done = {"marked", "empty"}
-    return [(r.batch_id, list(r.stages)) for r in rows if "result" in r.stages and not done & set(r.stages)]
+def _interrupted(spark: SparkSession, lake: Lake) -> list[str]:
+    open_ = F.array_contains("stages", "result") & ~F.arrays_overlap("stages", F.array(F.lit("marked"), F.lit("empty")))
+    # Open promotions finish before the next one starts, so there is one at most.
+    return sorted(r.batch_id for r in journal_state(spark, lake).where(open_).select("batch_id").collect())
 
 
 def _batch_path(lake: Lake, batch_id: str, part: str) -> str:
@@ -73,7 +76,6 @@ def _publish_and_mark(
     spark: SparkSession,
     lake: Lake,
     batch_id: str,
-    stages: Sequence[str],
     marker_at: datetime | None,
     on_stage: Callable[[str], None] | None,
 ) -> None:
@@ -81,17 +83,18 @@ def _publish_and_mark(
     # idempotent, so only "result" and "marked" need recording: a restart
     # republishes, and marks with its own time what the stop left pending.
     notify = on_stage or (lambda stage: None)
-    result = read_table(spark, _batch_path(lake, batch_id, "result"), silver_schema())
+    bronze_schema, silver_schema = stored_bronze_schema(spark, lake), stored_silver_schema(spark, lake)
+    result = read_table(spark, _batch_path(lake, batch_id, "result"), silver_schema)
     replace_partitions(result, lake.silver)
     notify("published")
     staged_path = _batch_path(lake, batch_id, f"bronze-{uuid.uuid4().hex[:8]}")
-    batch = read_table(spark, _batch_path(lake, batch_id, "batch"), bronze_schema())
+    batch = read_table(spark, _batch_path(lake, batch_id, "batch"), partition_by=())
     touched = partitions_of(batch)
-    current = only_partitions(read_table(spark, lake.bronze, bronze_schema()), touched)
-    marked = mark_keys(current, batch.select(*BRONZE_KEY), processed_at(marker_at), BRONZE_KEY)
+    current = only_partitions(read_table(spark, lake.bronze, bronze_schema), touched)
+    marked = mark_rows(current, batch, processed_at(marker_at))
     marked.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged_path)
     notify("staged")
-    replace_partitions(read_table(spark, staged_path, bronze_schema()), lake.bronze)
+    replace_partitions(read_table(spark, staged_path, bronze_schema), lake.bronze)
     _record(spark, lake, batch_id, "marked")
     notify("marked")
 
@@ -116,8 +119,8 @@ def promote_silver(
     """
     marker_at = utc(marker_at) if marker_at else None
     resumed = resume_interrupted(spark, lake, marker_at, on_stage)
-    bronze = read_table(spark, lake.bronze, bronze_schema(), missing_ok=True)
-    stats = promote_batch(spark, lake, pending(bronze), uuid.uuid4().hex, marker_at, null_safe, dedupe_by, on_stage)
+    bronze = read_table(spark, lake.bronze, stored_bronze_schema(spark, lake), missing_ok=True)
+    stats = _promote(spark, lake, pending(bronze), uuid.uuid4().hex, marker_at, null_safe, dedupe_by, on_stage)
     return {"resumed": resumed, **stats}
 
 
@@ -128,11 +131,10 @@ def resume_interrupted(
     on_stage: Callable[[str], None] | None = None,
 ) -> int:
     """Finish every promotion a stop interrupted after its result was computed."""
-    resumed = 0
-    for batch_id, stages in _interrupted(spark, lake):
-        _publish_and_mark(spark, lake, batch_id, stages, marker_at, on_stage)
-        resumed += 1
-    return resumed
+    batches = _interrupted(spark, lake)
+    for batch_id in batches:
+        _publish_and_mark(spark, lake, batch_id, marker_at, on_stage)
+    return len(batches)
 
 
 def batch_stages(spark: SparkSession, lake: Lake, batch_id: str) -> set[str]:
@@ -158,15 +160,25 @@ def promote_batch(
     micro-batches may be replayed.
     """
     stages = batch_stages(spark, lake, batch_id)
-    if stages & {"marked", "empty"}:
-        return {"n_pending": 0, "n_rows": 0}
-    if "result" in stages:
-        _publish_and_mark(spark, lake, batch_id, sorted(stages), marker_at, on_stage)
+    resume_interrupted(spark, lake, marker_at, on_stage)
+    if stages:
         return {"n_pending": 0, "n_rows": 0}
+    return _promote(spark, lake, rows, batch_id, marker_at, null_safe, dedupe_by, on_stage)
+
 
+def _promote(
+    spark: SparkSession,
+    lake: Lake,
+    rows: DataFrame,
+    batch_id: str,
+    marker_at: datetime | None,
+    null_safe: bool,
+    dedupe_by: Sequence[str] | None,
+    on_stage: Callable[[str], None] | None,
+) -> dict[str, int]:
     batch_path = _batch_path(lake, batch_id, "batch")
-    rows.select(*bronze_schema().fieldNames()).write.mode("overwrite").parquet(batch_path)
-    batch = read_table(spark, batch_path, bronze_schema(), partition_by=())
+    rows.write.mode("overwrite").parquet(batch_path)
+    batch = read_table(spark, batch_path, rows.schema, partition_by=())
 
     # One pass over the batch gives the guard and the touched load dates:
     # the rows flattening would give are the summed item counts.
@@ -184,11 +196,13 @@ def promote_batch(
     source = flatten_tracks(batch)
     if dedupe_by:
         source = dedupe_source(source, SILVER_KEY, dedupe_by)
-    target = only_partitions(read_table(spark, lake.silver, silver_schema(), missing_ok=True), touched)
-    merged = upsert(target, source, SILVER_KEY, null_safe=null_safe)
+    silver_schema = stored_silver_schema(spark, lake)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in silver_schema.fields if f.name not in source.columns]
+    target = only_partitions(read_table(spark, lake.silver, silver_schema, missing_ok=True), touched)
+    merged = upsert(target, source.select("*", *missing), SILVER_KEY, null_safe=null_safe)
     merged.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(_batch_path(lake, batch_id, "result"))
     _record(spark, lake, batch_id, "result")
-    _publish_and_mark(spark, lake, batch_id, ["batch", "result"], marker_at, on_stage)
+    _publish_and_mark(spark, lake, batch_id, marker_at, on_stage)
     return {"n_pending": n_pending, "n_rows": n_rows}
 
 

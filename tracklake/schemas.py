@@ -108,6 +108,11 @@ def bronze_schema() -> T.StructType:
     return struct_type(BRONZE_DDL)
 
 
+def bronze_schema_for(doc_schema: T.StructType) -> T.StructType:
+    """Bronze's columns for documents of this schema."""
+    return T.StructType(doc_schema.fields + struct_type(CONTROL_DDL).fields)
+
+
 def silver_schema() -> T.StructType:
     return struct_type(SILVER_DDL)
 

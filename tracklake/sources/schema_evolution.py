@@ -4,6 +4,7 @@ The merged schema of all documents comes from one aggregate,
 ``schema_of_variant_agg``, over the documents parsed as VARIANT: schema
 inference runs as a distributed aggregation inside the JVM, with partial
 merges per partition, instead of a separate inference pass over the files.
+A VARIANT has a size limit; documents beyond it are parsed item by item.
 Declared fields keep their declared types; new fields are added in name
 order, the order JSON inference uses.
 """
@@ -16,16 +17,41 @@ from pyspark.sql import types as T
 
 from tracklake.schemas import document_schema
 
-_DOCUMENTS_AS_VARIANT = (
-    "CASE WHEN schema_of_variant(v) LIKE 'ARRAY%' THEN CAST(v AS ARRAY<VARIANT>) ELSE array(v) END"
-)
+def document_texts(files: DataFrame) -> DataFrame:
+    """Each loadable document of a landing listing as JSON text (``doc``): a file holds one or an array of them."""
+    body = F.regexp_replace("body", "^\\uFEFF", "")
+    single = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")[0]
+    several = F.when(F.ltrim(single).startswith("["), F.from_json(single, "array<string>")).otherwise(F.array(single))
+    return files.select(F.explode(several).alias("doc")).where("doc is not null")
 
 
-def inferred_schema_text(files: DataFrame) -> str | None:
-    """The merged VARIANT schema of every document in a landing listing."""
-    parsed = files.select(F.expr("try_parse_json(regexp_replace(body, '^\\uFEFF', ''))").alias("v"))
-    docs = parsed.where(F.col("v").isNotNull()).select(F.explode(F.expr(_DOCUMENTS_AS_VARIANT)).alias("d"))
-    return docs.agg(F.expr("schema_of_variant_agg(d)")).first()[0]
+def schema_by_items(docs: DataFrame) -> T.StructType:
+    """The schema of documents read field by field and item by item, for those too large to parse as one value.
+
+    An item that can't be parsed raises an error.
+    """
+    fields = docs.select(F.explode(F.from_json("doc", "map<string,string>")).alias("name", "value")).where("name <> 'tracks'")
+    # A bare string isn't JSON by itself, so what doesn't parse is one.
+    kind = F.expr("coalesce(schema_of_variant_agg(try_parse_json(value)), 'STRING')")
+    unsure = F.expr("bool_or(value is not null and try_parse_json(value) is null)")
+    top = fields.groupBy("name").agg(F.when(unsure, "STRING").otherwise(kind).alias("kind")).orderBy("name").collect()
+    items = docs.select(F.explode(F.from_json("doc", "tracks struct<items array<string>>")["tracks"]["items"]).alias("item"))
+    item = items.agg(F.expr("schema_of_variant_agg(parse_json(item))")).first()[0]
+    found = [T.StructField(row.name, variant_schema_to_struct(row.kind)) for row in top]
+    if item:
+        found.append(T.StructField("tracks", T.StructType([T.StructField("items", T.ArrayType(variant_schema_to_struct(item)))])))
+    return T.StructType(sorted(found, key=lambda f: f.name))
+
+
+def inferred_schema(files: DataFrame) -> T.StructType | None:
+    """The merged schema of every document in a landing listing, or None if there is none."""
+    parsed = document_texts(files).select("doc", F.expr("try_parse_json(doc)").alias("v"))
+    found = parsed.agg(F.expr("schema_of_variant_agg(v)").alias("kind"), F.count_if(F.col("v").isNull()).alias("large")).first()
+    schema = variant_schema_to_struct(found.kind) if found.kind and found.kind != "VOID" else None
+    if found.large:
+        large = schema_by_items(parsed.where("v is null").select("doc"))
+        schema = widen(schema, large) if schema else large
+    return schema
 
 
 def variant_schema_to_struct(text: str) -> T.DataType:
@@ -55,10 +81,9 @@ def widen(declared: T.DataType, found: T.DataType) -> T.DataType:
 def widened_document_schema(files: DataFrame, declared: T.StructType | None = None) -> T.StructType:
     """The declared document schema widened by the fields the landing documents carry."""
     declared = declared or document_schema()
-    text = inferred_schema_text(files)
-    if not text:
+    found = inferred_schema(files)
+    if found is None:
         return declared
-    found = variant_schema_to_struct(text)
     result = widen(declared, found)
     assert isinstance(result, T.StructType)
     return result

@@ -104,6 +104,13 @@ def table_schema(spark: SparkSession, path: str, partition_by: Sequence[str] = (
     return read_table(spark, path, partition_by=partition_by).schema
 
 
+def merged_schema(spark: SparkSession, path: str, partition_by: Sequence[str] = (PARTITION_COL,)) -> T.StructType | None:
+    """The columns of all files of a table together, or None when nothing is stored there."""
+    if not table_exists(spark, path):
+        return None
+    return read_table(spark, path, partition_by=partition_by, merge_schema=True).schema
+
+
 def _balanced(df: DataFrame, partition_by: Sequence[str], force: bool = False) -> DataFrame:
     """Group rows by partition value before a partitioned write, when it pays.
 
