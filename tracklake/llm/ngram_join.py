@@ -1,9 +1,9 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of word shingles.
 
-Two documents that are similar enough share one of the shingles with the
+Two documents that are similar enough share many of the shingles with the
 smallest hashes of either. So each document looks up those shingles, learns
 the first document that has each of them, and is compared only with the
-documents that share such a first holder. The comparison walks signature
+documents that share such first holders. The comparison walks signature
 trees: a node holds the combined bitmap of its documents' shingles and the
 range of their sizes, and two nodes are parted as soon as those leave no
 room for the overlap that a link needs. Documents already connected aren't
@@ -51,10 +51,34 @@ def shingle_sets(texts: pa.ChunkedArray, size: int = SHINGLE) -> list[np.ndarray
     return sets
 
 
-def prefix(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The shingles of which any similar enough document has at least one in its own prefix."""
-    n = len(shingles)
-    return shingles[:n - -(-percent * n // 100) + 1] if n else shingles
+def prefix(shingles: np.ndarray) -> np.ndarray:
+    """The third of the shingles with the smallest hashes.
+
+    Of its n shingles a document shares all but a quarter with any that is
+    similar enough. So of the first third, both see at least a twelfth of
+    the smaller one's shingles in common, which is n / 16 or more.
+    """
+    return shingles[:-(-len(shingles) // 3)]
+
+
+def homes_of(owners: np.ndarray, homes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which documents go to which homes, from each shared shingle's owner and home.
+
+    A document that shares fewer shingles than any link needs has no home.
+    What a link needs is spread over at most as many homes as the document
+    has, so one of them has its average share or more, for both documents;
+    homes with less are left out.
+    """
+    order = np.lexsort((homes, owners))
+    owners, homes = owners[order], homes[order]
+    heads = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (homes[1:] != homes[:-1]))) if len(owners) else owners
+    counts = np.diff(np.append(heads, len(owners)))
+    owners, homes = owners[heads], homes[heads]
+    need = np.maximum(1, sizes // 16)
+    enough = np.bincount(owners, counts, len(sizes)) >= need
+    number = np.bincount(owners, minlength=len(sizes))
+    kept = enough[owners] & (counts * number[owners] >= need[owners])
+    return owners[kept], homes[kept]
 
 
 class Chunk:
@@ -93,13 +117,14 @@ def place_documents(table: pa.Table, answers: Answers) -> pa.Table:
     homes = look_up(answers.keys(SHINGLES), answers.values(SHINGLES), tokens, look_up(keys, least, tokens, chunk.ids[owners]))
     shared = look_up(keys, (least != most).astype(np.int64), tokens, np.zeros(len(tokens), np.int64)) > 0
     shared |= look_up(answers.keys(SHINGLES), np.ones(len(answers.keys(SHINGLES)), np.int64), tokens, np.zeros(len(tokens), np.int64)) > 0
-    met: dict[int, set[int]] = {}
-    for owner, home in zip(owners[shared].tolist(), homes[shared].tolist()):
-        met.setdefault(owner, set()).add(home)
-    places = [sorted(met.get(k, ())) for k in range(len(chunk.ids))]
+    sizes = np.array([len(s) for s in chunk.sets], np.int64)
+    met: dict[int, list[int]] = {}
+    for owner, home in zip(*(x.tolist() for x in homes_of(owners[shared], homes[shared], sizes))):
+        met.setdefault(owner, []).append(home)
+    places = [met.get(k, []) for k in range(len(chunk.ids))]
     return pa.table({
         "doc_id": pa.array(chunk.ids, pa.int64()),
-        "n_shingles": pa.array([len(s) for s in chunk.sets], pa.int64()),
+        "n_shingles": pa.array(sizes),
         "first": pa.array(firsts, pa.int64()),
         "homes": pa.array(places, pa.list_(pa.int64())),
         "shingles": pa.array([chunk.sets[k].tobytes() if p else None for k, p in enumerate(places)], pa.binary()),
