@@ -193,10 +193,10 @@ def test_heavy_hitters_bounds(spark, request, tables):
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-@pytest.mark.parametrize("long_playlist", [1, 5, 20])
-def test_cooccurrence_with_long_playlists_matches_sql(spark, request, tables, long_playlist):
+@pytest.mark.parametrize("block", [1, 5, 20])
+def test_cooccurrence_with_long_playlists_matches_sql(spark, request, tables, block):
     tables_dir = request.getfixturevalue(tables)
-    got = similarity.track_cooccurrence(silver(spark, tables_dir), long_playlist=long_playlist)
+    got = similarity.track_cooccurrence(silver(spark, tables_dir), block=block)
     assert_same(got, duck(tables_dir), similarity.TRACK_COOCCURRENCE_SQL)
 
 
@@ -209,8 +209,8 @@ def test_cooccurrence_on_made_up_long_playlists(spark):
     rows += [("S1", "t00", "20230101"), ("S1", "x1", "20230101"), ("S2", "t00", "20230101"), ("S2", "x1", "20230101"),
              ("S3", "x1", "20230101"), ("S3", "t00", "20230101"), ("S3", "t01", "20230101")]
     df = spark.createDataFrame(rows, "id_playlist string, id_track string, partition string")
-    exact = {(r.id_track_a, r.id_track_b): r.support for r in similarity.track_cooccurrence(df, "20230101", long_playlist=10_000).collect()}
-    split = {(r.id_track_a, r.id_track_b): r.support for r in similarity.track_cooccurrence(df, "20230101", long_playlist=4).collect()}
+    exact = {(r.id_track_a, r.id_track_b): r.support for r in similarity.track_cooccurrence(df, "20230101", block=10_000).collect()}
+    split = {(r.id_track_a, r.id_track_b): r.support for r in similarity.track_cooccurrence(df, "20230101", block=4).collect()}
     assert exact == split
     assert exact[("t00", "t01")] == 4 and exact[("t00", "x1")] == 3 and exact[("t02", "t03")] == 3
 
@@ -236,3 +236,13 @@ def test_prefix_filter_on_random_overlapping_sets(spark, threshold):
                 want[(a, b)] = j
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_similarity_at_a_threshold_that_rounds_badly(spark):
+    from tracklake.operators import similarity
+
+    # A made-up playlist of 100 tracks and one with 55 of them.
+    rows = [("a", f"t{k}") for k in range(100)] + [("b", f"t{k}") for k in range(55)]
+    silver_rows = spark.createDataFrame([(p, t, "20230101") for p, t in rows], "id_playlist string, id_track string, partition string")
+    got = similarity.playlist_similarity(silver_rows, "20230101", threshold=0.55).collect()
+    assert [(r.id_playlist_a, r.id_playlist_b, r.jaccard) for r in got] == [("a", "b", 0.55)]

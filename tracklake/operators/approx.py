@@ -20,6 +20,8 @@ from tracklake.schemas import PARTITION_COL
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5%
 # error bound sits five standard deviations out.
 DISTINCT_RSD = 0.01
+# Logarithm of the registers of an artist's full sketch: a relative error of 0.8%.
+REACH_LOG_K = 14
 # Quantile summary accuracy: rank error at most 1/accuracy of the list length.
 QUANTILE_ACCURACY = 10_000
 
@@ -33,11 +35,14 @@ def approx_distinct_tracks_per_day(silver: DataFrame) -> DataFrame:
 
 
 def approx_artist_reach(silver: DataFrame) -> DataFrame:
-    """Estimated distinct playlists per credited track artist, over all load dates."""
+    """Estimated distinct playlists per credited track artist, over all load dates.
+
+    Most artists are in few playlists. Their sketches stay sparse: they take
+    a few bytes and count exactly.
+    """
     credits = artist_credits(silver).where(F.col("role") == "track")
-    return credits.groupBy("id_artist").agg(
-        F.approx_count_distinct("id_playlist", DISTINCT_RSD).alias("approx_playlists")
-    )
+    sketches = credits.groupBy("id_artist").agg(F.hll_sketch_agg("id_playlist", F.lit(REACH_LOG_K)).alias("sketch"))
+    return sketches.select("id_artist", F.hll_sketch_estimate("sketch").alias("approx_playlists"))
 
 
 def approx_playlist_length_quantiles(silver: DataFrame) -> DataFrame:
