@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.operators import dimensions, history, reports, runs
+from tracklake.operators import changes, dimensions, history, reports, runs
 from tracklake.operators.nested import (
     expand_album,
     explode_items,
@@ -202,3 +202,19 @@ def artist_daily_popularity_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def playlist_staleness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.playlist_staleness(bronze(spark, tables_dir))
+
+
+def owner_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.owner_growth(bronze(spark, tables_dir))
+
+
+def playlist_attribute_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.playlist_attribute_history(bronze(spark, tables_dir))
+
+
+def album_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.album_completeness(silver(spark, tables_dir))
+
+
+def track_retention_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.track_retention_curve(silver(spark, tables_dir))
