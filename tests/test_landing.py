@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, normalize
 from tracklake.functions.control import item_count
-from tracklake.functions.jsontext import classify
+from tracklake.functions.jsontext import quarantine_reason
 from tracklake.jobs import landing as jobs
 from tracklake.operators import landing_checks
 from tracklake.sources.landing import list_landing, parse_documents, present_at, read_json_documents
@@ -94,8 +94,9 @@ def test_document_rules(spark):
     ], key=repr)
 
 
-def test_quarantine_reasons():
-    assert {k: classify(v) for k, v in BODIES.items()} == {
+def test_quarantine_reasons(spark):
+    files = spark.createDataFrame(list(BODIES.items()), "name string, body string")
+    assert {r.name: r.reason for r in files.select("name", quarantine_reason("body").alias("reason")).collect()} == {
         "object": None, "array": None, "jsonl": "trailing_data", "empty": "empty", "blank": "empty",
         "broken": "unparsable", "bom": None, "no_id": "missing_id", "empty_id": "missing_id",
     }

@@ -101,3 +101,17 @@ def test_retention_drops_old_partitions_and_leaves_the_rest_untouched(spark, sf0
     assert set(after) == {d for d in before if d >= "partition=20230511"}
     assert all(after[d] == before[d] for d in after)
     spark.sql("DROP DATABASE retention_test CASCADE")
+
+
+def test_table_compaction_moves_partitions_in_one_step(spark, sf001, scratch):
+    silver = spark.read.parquet(os.path.join(sf001, "track_silver.parquet"))
+    path = os.path.join(scratch, "by-name")
+    silver.repartition(4).write.partitionBy("partition").parquet(path)
+    tables.register_table(spark, "compaction_test", path, silver_schema())
+    before, reader = tables.checksum(spark.table("compaction_test")), spark.table("compaction_test")
+    days = tables.compact_table(spark, "compaction_test", os.path.join(scratch, "new"))
+    assert days == tables.partitions_of(silver)
+    # A query planned before still finds its files; a new one finds the same rows in one file a day.
+    assert tables.checksum(reader) == before == tables.checksum(spark.table("compaction_test"))
+    assert tables.compact_table(spark, "compaction_test", os.path.join(scratch, "newer")) == []
+    spark.sql("DROP TABLE compaction_test")

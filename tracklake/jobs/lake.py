@@ -162,8 +162,10 @@ def compact_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = silver(spark, tables_dir)
     for day in tables.partitions_of(s):
         days(s, day).repartition(SMALL_FILES_PER_DAY).write.mode("append").partitionBy(PARTITION_COL).parquet(lake.silver)
-    tables.compact(spark, lake.silver, silver_schema())
-    return read_silver(spark, lake)
+    name = "compacted_" + lake.silver.split("/")[-2].replace("-", "_")
+    tables.register_table(spark, name, lake.silver, silver_schema())
+    tables.compact_table(spark, name, f"{lake.silver}-files")
+    return spark.table(name).select(*silver_schema().fieldNames())
 
 
 def update_where_job(spark: SparkSession, tables_dir: str) -> DataFrame:

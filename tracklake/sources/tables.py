@@ -15,6 +15,7 @@ Partition values are always read back as strings: a load date such as
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import urlparse
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklake.schemas import PARTITION_COL
+from tracklake.session import scratch_path
 
 
 class SchemaMismatchError(ValueError):
@@ -342,9 +344,11 @@ def compact(
     """Rewrite the partitions holding more than ``max_files`` files into a few larger ones, row for row.
 
     Only those partitions are read and rewritten; REBALANCE sizes the
-    output tasks by data volume per partition value, then a dynamic
-    overwrite swaps each rewritten partition in at commit. Returns the
-    compacted partition values.
+    output tasks by data volume per partition value. The new files are
+    written to scratch first, then a dynamic overwrite swaps each partition
+    in at commit: a failure there leaves a whole copy in scratch. A reader
+    may see a partition missing at that moment; :func:`compact_table` has no
+    such gap. Returns the compacted partition values.
     """
     column = partition_by[0]
     counts = files_per_partition(spark, path, schema, column)
@@ -352,5 +356,28 @@ def compact(
     todo = sorted(r[0] for r in counts.where(F.col("files") > max_files).select(column).collect())
     if todo:
         table = only_partitions(read_table(spark, path, schema, partition_by), todo, column)
-        replace_partitions(table, path, partition_by, rebalance=True)
+        staged = scratch_path(spark, "compact")
+        _balanced(table, partition_by, force=True).write.partitionBy(*partition_by).parquet(staged)
+        replace_partitions(read_table(spark, staged, schema, partition_by), path, partition_by)
+    return todo
+
+
+def compact_table(spark: SparkSession, table: str, location: str, column: str = PARTITION_COL, max_files: int = 1) -> list[str]:
+    """Compact a registered table without a moment in which its readers miss or double a row.
+
+    Each partition with more than ``max_files`` files is rewritten to a new
+    folder under ``location``, and then the catalog is pointed at that: one
+    metadata change per partition. The old files stay where they are, for
+    queries that still read them. Returns the compacted partition values.
+    """
+    rows = spark.table(table)
+    files = rows.select(column, F.col("_metadata.file_path").alias("f")).distinct().groupBy(column).count()
+    # One row per partition value.
+    todo = sorted(r[0] for r in files.where(F.col("count") > max_files).select(column).collect())
+    if todo:
+        new = f"{location.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
+        _balanced(only_partitions(rows, todo, column), (column,), force=True).write.partitionBy(column).parquet(new)
+        for value in todo:
+            spark.sql(f"ALTER TABLE {table} PARTITION (`{column}` = '{value}') SET LOCATION '{new}/{column}={value}'")
+        spark.catalog.refreshTable(table)
     return todo

@@ -21,7 +21,7 @@ micro-batch id:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ from tracklake.schemas import (
     struct_type,
 )
 from tracklake.sources.landing import parse_documents
-from tracklake.sources.tables import append, only_partitions, partitions_of, read_table, replace_partitions
+from tracklake.sources.tables import append, only_partitions, partitions_of, read_table
 
 
 ARRIVED_COL = "_arrived_at"
@@ -185,50 +185,19 @@ def running_item_counts(files: DataFrame) -> DataFrame:
     )
 
 
-COUNT_BUCKETS = 64
-COUNTS_DDL = "id_playlist string, qtd bigint, bucket string"
-
-
-def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The counts table a running-count stream keeps: playlists with at least one item."""
-    counts = read_table(spark, output, struct_type(COUNTS_DDL), partition_by=("bucket",), missing_ok=True)
-    return counts.where(F.col("qtd") > 0).select("id_playlist", "qtd")
-
-
-def start_running_counts(files: DataFrame, output: str, checkpoint: str, buckets: int = COUNT_BUCKETS) -> StreamingQuery:
-    """Keep ``output`` equal to the running counts, merging each batch's changes.
+def start_totals(totals: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Keep the running totals of a stateful aggregation in a Parquet table.
 
     The aggregation runs in update mode, so a micro-batch carries only the
-    playlists whose count changed, with their new totals. The counts table
-    is partitioned into hash buckets of the playlist id; a batch rewrites
-    only the buckets it touches (from a staged copy, by dynamic partition
-    overwrite), and replaying a batch writes the same totals again.
+    keys whose total changed. Each batch gets a folder of its own, which a
+    replay of the batch replaces; nothing else is rewritten.
     """
-    spark = files.sparkSession
-    schema = struct_type(COUNTS_DDL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "id_playlist", "qtd", F.pmod(F.xxhash64("id_playlist"), F.lit(buckets)).cast("string").alias("bucket")
-        ).persist()
-        try:
-            # One value per touched bucket: at most ``buckets`` of them.
-            touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
-            if not touched:
-                return
-            current = only_partitions(
-                read_table(spark, output, schema, partition_by=("bucket",), missing_ok=True), touched, "bucket"
-            )
-            merged = current.join(changed.select("id_playlist"), "id_playlist", "left_anti").unionByName(changed)
-            staged = f"{checkpoint.rstrip('/')}/_staged/{batch_id}"
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-            replace_partitions(read_table(spark, staged, schema, partition_by=("bucket",)), output, ("bucket",))
-        finally:
-            changed.unpersist()
+        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
 
     return (
-        running_item_counts(files)
-        .writeStream.outputMode("update")
+        totals.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -236,13 +205,35 @@ def start_running_counts(files: DataFrame, output: str, checkpoint: str, buckets
     )
 
 
-def hourly_arrivals(files: DataFrame, watermark: str = "7 days") -> DataFrame:
+def read_totals(spark: SparkSession, output: str, ddl: str, keys: Sequence[str]) -> DataFrame:
+    """The newest total of every key in a table that :func:`start_totals` keeps."""
+    written = read_table(spark, output, struct_type(f"{ddl}, batch string"), partition_by=("batch",), missing_ok=True)
+    values = [c for c in written.columns if c not in (*keys, "batch")]
+    newest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch").cast("long")).alias("_newest"))
+    return newest.select(*keys, "_newest.*")
+
+
+def start_running_counts(files: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Keep a running count of items per playlist; read it with :func:`read_running_counts`."""
+    return start_totals(running_item_counts(files), output, checkpoint)
+
+
+def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The playlists that have at least one item, with their counts so far."""
+    return read_totals(spark, output, "id_playlist string, qtd bigint", ["id_playlist"]).where(F.col("qtd") > 0)
+
+
+# A playlist arrives with items of its whole life, so an item is late only if
+# it is older than any playlist: such times are placeholders.
+ARRIVAL_WATERMARK = "3650 days"
+
+
+def hourly_arrivals(files: DataFrame, watermark: str = ARRIVAL_WATERMARK) -> DataFrame:
     """Items counted per hour of their add time, dropping items later than the watermark.
 
     Event time is the item's ``added_at``; the watermark trails the newest
-    add time seen by ``watermark``, and an hour's count is emitted once the
-    watermark passes it, so late items beyond it are dropped rather than
-    holding state open forever.
+    add time of earlier micro-batches by ``watermark``. Hours behind it
+    leave the state, so their number is bounded.
     """
     items = parse_documents(files).select(F.explode("tracks.items").alias("item"))
     events = items.select(F.to_timestamp("item.added_at").alias("added_at")).where(F.col("added_at").isNotNull())
@@ -254,17 +245,13 @@ def hourly_arrivals(files: DataFrame, watermark: str = "7 days") -> DataFrame:
     )
 
 
-def start_hourly_arrivals(files: DataFrame, output: str, checkpoint: str, watermark: str = "7 days") -> StreamingQuery:
-    """Append finished hours to a Parquet table as the watermark passes them."""
-    return (
-        hourly_arrivals(files, watermark)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def start_hourly_arrivals(files: DataFrame, output: str, checkpoint: str, watermark: str = ARRIVAL_WATERMARK) -> StreamingQuery:
+    """Keep the items per hour, the newest hours included; read them with :func:`read_hourly_arrivals`."""
+    return start_totals(hourly_arrivals(files, watermark), output, checkpoint)
+
+
+def read_hourly_arrivals(spark: SparkSession, output: str) -> DataFrame:
+    return read_totals(spark, output, "hour_start timestamp, hour_end timestamp, n_items bigint", ["hour_start", "hour_end"])
 
 
 def _stream_batch_id(checkpoint: str, batch_id: int) -> str:
