@@ -1,13 +1,14 @@
 """Removing byte strings that an earlier document already has.
 
 A suffix array over a whole corpus is many times its size, so only suffixes
-that may matter are sorted. Every 50-byte window has a smallest 16-byte gram
+that may matter are sorted. Every 50-byte window has a smallest 24-byte gram
 (by hash), and neighbouring windows with the same one form a run. Runs whose
 gram no other document has are done. Runs that stand alike elsewhere, with
 all their bytes, are settled by their first holder. What remains are the
-edges of copied stretches: their suffixes are sorted by hash comparison and
-those with 50 common bytes grouped, and the groups look up their first
-holder among the other chunks.
+edges of copied stretches. Of their windows most stand nowhere else; the
+suffixes at the others are sorted by hash comparison, those with 50 common
+bytes are grouped, and the groups look up their first holder among the
+other chunks.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from tracklake.llm.suffixes import Suffixes
 from tracklake.llm.text import documents
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 # Notes that a chunk keeps from one step to the next.
-REPEATED, BRANCHING, LOST, OPEN = 0, 1, 2, 3
+REPEATED, BRANCHING, LOST, OPEN, SHARED = range(5)
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -67,32 +68,41 @@ class Runs:
     def read(self, note: bytes) -> np.ndarray:
         return np.unpackbits(np.frombuffer(note, np.uint8), count=len(self.grams)).astype(bool)
 
-    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The windows of the chosen runs, equal ones as one.
+    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows of the chosen runs begin, and whose they are."""
+        counts = self.counts[chosen]
+        begins = np.repeat(self.starts[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return begins, np.repeat(self.docs[chosen], counts)
+
+    def suffixes(self, begins: np.ndarray) -> Suffixes:
+        """The suffixes at these windows, over no more bytes than the windows cover."""
+        heads = np.flatnonzero(np.append(True, np.diff(begins) != 1))
+        sizes = np.diff(np.append(heads, len(begins))) + self.length - 1
+        shift = np.cumsum(sizes) - sizes - begins[heads]
+        own = self.data[np.arange(sizes.sum()) - np.repeat(shift, sizes)]
+        return Suffixes(own, begins + np.repeat(shift, sizes - self.length + 1), self.length)
 
-        Returns the groups' hashes in ascending order, the least doc_id that
-        has each here, each window's group, and where each window begins.
-        """
-        starts, counts = self.starts[chosen], self.counts[chosen]
-        begins = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    def hashes(self, begins: np.ndarray) -> np.ndarray:
         if not len(begins):
-            return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), begins
-        # The runs' own bytes, one after the other.
-        sizes = counts + self.length - 1
-        shift = np.cumsum(sizes) - sizes - starts
-        own = self.data[np.arange(sizes.sum()) - np.repeat(shift, sizes)]
-        suffixes = Suffixes(own, begins + np.repeat(shift, counts), self.length)
+            return np.empty(0, np.uint64)
+        suffixes = self.suffixes(begins)
+        return suffixes.hashes.of(suffixes.starts, suffixes.starts + self.length)
+
+    def groups(self, begins: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Equal windows as groups: their hashes in ascending order, the least doc_id of each, each window's group."""
+        if not len(begins):
+            return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        suffixes = self.suffixes(begins)
         order = suffixes.order()
         heads = suffixes.groups(order)
-        docs = np.repeat(self.docs[chosen], counts)
-        keys = suffixes.hashes.of(suffixes.starts[order[heads]], suffixes.starts[order[heads]] + self.length)
-        least = np.minimum.reduceat(docs[order], heads)
-        group = np.empty(len(order), np.int64)
+        first = suffixes.starts[order[heads]]
+        keys = suffixes.hashes.of(first, first + self.length)
         ascending = np.argsort(keys)
         rank = np.empty(len(keys), np.int64)
         rank[ascending] = np.arange(len(keys))
+        group = np.empty(len(order), np.int64)
         group[order] = np.repeat(rank, np.diff(np.append(heads, len(order))))
-        return keys[ascending], least[ascending], group, begins
+        return keys[ascending], np.minimum.reduceat(docs[order], heads)[ascending], group
 
 
 def ask_for_grams(table: pa.Table, _: Answers | None, questions: Questions) -> None:
@@ -106,15 +116,16 @@ def ask_for_runs(table: pa.Table, answers: Answers, questions: Questions) -> Non
     repeated = contains(answers.held(), short(runs.grams, questions.n_cells)) | contains(grams[least != most], runs.grams)
     questions.note(REPEATED, np.packbits(repeated).tobytes())
     questions.ask(LEAST, *groups(runs.contents[repeated], runs.docs[repeated])[:2])
-    grams, least, most = groups(runs.grams[repeated], runs.contents[repeated].view(np.int64))
+    # Forty bits of a run's hash tell it from the other runs of its gram.
+    grams, least, most = groups(runs.grams[repeated], (runs.contents[repeated] >> np.uint64(24)).astype(np.int64))
     # A gram whose runs differ within the chunk gets a value that no other chunk has.
-    own = mixed(grams + np.uint64(questions.chunk + 1)).view(np.int64)
+    own = (mixed(grams + np.uint64(questions.chunk + 1)) >> np.uint64(24)).astype(np.int64)
     questions.ask(DIFFER, grams, np.where(least == most, least, own))
     questions.note(BRANCHING, grams[least != most].tobytes())
 
 
-def ask_for_windows(table: pa.Table, answers: Answers, questions: Questions) -> None:
-    """Who is the first with each window at the edges of copied stretches?"""
+def ask_for_edges(table: pa.Table, answers: Answers, questions: Questions) -> None:
+    """Which windows at the edges of copied stretches do other chunks have?"""
     runs = Runs(table)
     repeated = runs.read(answers.note(REPEATED))
     keys, least, _ = groups(runs.contents[repeated], runs.docs[repeated])
@@ -124,15 +135,31 @@ def ask_for_windows(table: pa.Table, answers: Answers, questions: Questions) ->
     open_ = repeated & ~lost & branching
     questions.note(LOST, np.packbits(lost).tobytes())
     questions.note(OPEN, np.packbits(open_).tobytes())
-    questions.ask(LEAST, *runs.windows(open_)[:2])
+    questions.ask(HELD, np.unique(runs.hashes(runs.windows(open_)[0])))
+
+
+def ask_for_windows(table: pa.Table, answers: Answers, questions: Questions) -> None:
+    """Who is the first with each of these windows?"""
+    runs = Runs(table)
+    begins, docs = runs.windows(runs.read(answers.note(OPEN)))
+    hashes = runs.hashes(begins)
+    keys, least, most = groups(hashes, docs)
+    shared = contains(answers.held(), short(hashes, questions.n_cells)) | contains(keys[least != most], hashes)
+    questions.note(LOST, answers.note(LOST))
+    questions.note(OPEN, answers.note(OPEN))
+    questions.note(SHARED, np.packbits(shared).tobytes())
+    questions.ask(LEAST, *runs.groups(begins[shared], docs[shared])[:2])
 
 
 def drop_bytes(table: pa.Table, answers: Answers) -> pa.Table:
     runs = Runs(table)
-    lost, open_ = runs.read(answers.note(LOST)), runs.read(answers.note(OPEN))
-    keys, least, group, begins = runs.windows(open_)
+    lost = runs.read(answers.note(LOST))
+    begins, docs = runs.windows(runs.read(answers.note(OPEN)))
+    shared = np.unpackbits(np.frombuffer(answers.note(SHARED), np.uint8), count=len(begins)).astype(bool)
+    begins, docs = begins[shared], docs[shared]
+    keys, least, group = runs.groups(begins, docs)
     first = look_up(answers.keys(LEAST), answers.values(LEAST), keys, least)
-    gone = begins[first[group] < np.repeat(runs.docs[open_], runs.counts[open_])]
+    gone = begins[first[group] < docs]
     change = np.zeros(len(runs.data) + 1, np.int32)
     np.add.at(change, np.append(runs.starts[lost], gone), 1)
     np.add.at(change, np.append(runs.starts[lost] + runs.counts[lost] - 1, gone) + runs.length, -1)
@@ -158,7 +185,7 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
     after all others; rows that repeat an id take nothing from each other.
     Other columns are not read.
     """
-    dropped = converse(docs, [ask_for_grams, ask_for_runs, ask_for_windows], drop_bytes,
+    dropped = converse(docs, [ask_for_grams, ask_for_runs, ask_for_edges, ask_for_windows], drop_bytes,
                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return dropped.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
