@@ -154,7 +154,7 @@ def look_up(ordered: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwi
 
 
 def chunk_count(df: DataFrame) -> int:
-    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def in_chunks(docs: DataFrame) -> DataFrame:
