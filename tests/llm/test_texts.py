@@ -124,6 +124,17 @@ def test_quality_turns_away_what_is_odd_for_its_source(spark):
     assert all(got[k] for k in clean) and not any(got[k] for k in noisy)
 
 
+def test_quality_keeps_a_small_source_unlike_its_language(spark):
+    # Prose, tables and noise made up for the test.
+    prose = [(k, " ".join(f"word{(k * j) % 97}x{j}" for j in range(60 + k % 9)), "en", "prose") for k in range(1000)]
+    tables = [(k + 2000, " ".join(f"|| cell{(k * j) % 89}x{j} ||" for j in range(60 + k % 9)), "en", "tables") for k in range(40)]
+    noise = [(k + 3000, prose[k][1].replace(" ", " #### #### "), "en", "prose") for k in range(5)]
+    lone = [(4000, noise[0][1], "en", "lone")]
+    docs = spark.createDataFrame(prose + tables + noise + lone, "doc_id long, text string, lang string, source string")
+    kept = {r.row.doc_id for r in quality.judge(docs).where("kept").collect()}
+    assert kept == {row[0] for row in prose + tables}
+
+
 def test_mix_meets_its_targets(spark):
     found = texts(3, 400)
     docs = documents(spark, found)

@@ -2,9 +2,10 @@
 
 A fixed limit on, say, symbols per word is wrong for some source or other.
 Here the limits come from the corpus: every (language, source) pair gets
-quantile sketches of a few measures, sketches of a language's sources are
-merged for pairs with few documents, and a document is turned away when a
-measure lies far outside the middle half of its own group.
+quantile sketches of a few measures, which are merged for the language as a
+whole. A pair's limits lie between its own and its language's, the nearer to
+its own the more documents it has, and a document is turned away when a
+measure lies far outside the middle half of its group.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from tracklake.llm.text import WHITE_SPACE, documents, stored, whole_text, words
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Groups with fewer documents than this borrow the limits of their language.
-MIN_GROUP = 200
+# The language counts in a source's limits as much as this many of the source's documents.
+LANGUAGE_WEIGHT = 20
 # How many spreads beyond the quartiles a measure may lie.
 FENCE = 3.0
 # Measure: the least spread assumed, so that a group of near-equal documents
@@ -79,17 +80,27 @@ def with_measures(counted: DataFrame) -> DataFrame:
 
 
 def limits(measured: DataFrame) -> DataFrame:
-    """Per language and source, the lowest and highest value allowed for each measure."""
+    """Per language and source, the lowest and highest value allowed for each measure.
+
+    The quartiles of source and language are averaged, a source of n
+    documents having the weight w = n / (n + LANGUAGE_WEIGHT). Where the two
+    differ, the spread grows by w (1 - w) of the difference: from w = 1/3 on,
+    which is 10 documents, the middle half of a source is within its limits
+    however far it is from its language.
+    """
     sketches = measured.groupBy("lang", "source").agg(
         *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     languages = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     both = sketches.alias("s").join(languages.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
     columns = [F.col("s.lang").alias("lang"), F.col("s.source").alias("source")]
     for m, least in MEASURES.items():
-        own = F.when(F.kll_sketch_get_n_double(m) >= MIN_GROUP, F.col(m)).otherwise(F.col(f"all_{m}"))
-        own = F.when(F.kll_sketch_get_n_double(own) > 0, own)
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
-        spread = F.greatest(high - low, F.lit(least)) * FENCE
+        n = F.kll_sketch_get_n_double(m)
+        weight = n / (n + LANGUAGE_WEIGHT)
+        own, common = (F.when(F.kll_sketch_get_n_double(c) > 0, F.col(c)) for c in (m, f"all_{m}"))
+        quartiles = [[F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (own, common)] for q in (0.25, 0.75)]
+        low, high = (weight * a + (1 - weight) * b for a, b in quartiles)
+        apart = F.greatest(*[F.abs(a - b) for a, b in quartiles])
+        spread = (F.greatest(high - low, F.lit(least)) + weight * (1 - weight) * apart) * FENCE
         columns += [(low - spread).alias(f"low_{m}"), (high + spread).alias(f"high_{m}")]
     return both.select(*columns)
 
