@@ -41,6 +41,16 @@ def test_near_duplicates_match_all_pairs(spark, seed):
     assert {k: (r.n_shingles, r.component_id) for k, r in got.items()} == {k: (len(sets[k]), groups.of(k)) for k in found}
 
 
+def test_rows_without_id_link_each_for_itself(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(30)) for name in ("one", "two", "three"))
+    rows = [(1, one), (2, two), (None, one), (None, two), (None, three), (None, three), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    groups = {(r.doc_id, r.component_id) for r in ngram_join.near_duplicate_groups(docs).collect()}
+    assert groups == {(1, 1), (2, 2), (None, 1), (None, 2), (None, None)}
+    kept = [tuple(r) for r in ngram_join.first_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (None, three), (None, None)], key=str)
+
+
 def test_large_groups_are_compared_block_by_block(spark):
     found = {k: t for k, t in texts(9, 80).items()}
     placed = ngram_join.stored(ngram_join.converse(documents(spark, found), [ngram_join.ask_for_holders],

@@ -12,6 +12,8 @@ compared again, so large groups of copies cost little.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -268,28 +270,63 @@ def similarity_links(placed: DataFrame, group: int = GROUP) -> DataFrame:
     return pairs.groupBy(task).applyInArrow(lambda rows: link_groups(rows), "u long, v long")
 
 
+def without_id(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a null doc_id as ``row``, each with a ``key`` of its own, and the last number below the keys.
+
+    Keys are the last numbers up to ``NO_ID``, in the order of the rows, so
+    that these rows come after all others. They are stored: a row has the
+    same key wherever it is read.
+    """
+    rows = stored(docs.where("doc_id is null").select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")),
+                  "rows-without-id")
+    # The upper bits of a place are its partition, the lower 33 the row's number in it.
+    part = F.shiftright("place", 33)
+    counts = sorted(rows.groupBy(part.alias("part")).count().collect())
+    last_id = NO_ID - sum(n for _, n in counts)
+    starts = accumulate((n for _, n in counts), initial=last_id + 1)
+    table = docs.sparkSession.createDataFrame([(p, start) for (p, _), start in zip(counts, starts)], "part long, start long")
+    keyed = rows.join(F.broadcast(table), part == F.col("part"))
+    return keyed.select("row", (F.col("start") + F.col("place").bitwiseAND(F.lit(2**33 - 1))).alias("key")), last_id
+
+
+def linked(docs: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row's shingle count by id or key, and the components of their links."""
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").unionByName(
+        others.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    placed = stored(converse(texts, [ask_for_holders], place_documents, PLACED), "shingle-sets")
+    same = placed.where("first != doc_id").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
+    return placed, components(similarity_links(placed).unionByName(same))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to.
 
     A-Z are lower-cased and words end at ASCII white space. Documents link
     when their sets of five-word shingles have a Jaccard similarity of 0.75
     or more; one with fewer words has a single shingle of all its words.
-    Null, empty and blank texts have none and link with nothing. Rows with
-    a null doc_id form one document that comes after all others; rows that
+    Null, empty and blank texts have none and link with nothing. Each row
+    with a null doc_id is a document of its own that comes after all others;
+    linked with none that has an id, its component_id is null. Rows that
     repeat an id are returned once each. Other columns are not read.
     """
-    placed = stored(converse(docs, [ask_for_holders], place_documents, PLACED), "shingle-sets")
-    same = placed.where("first != doc_id").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
-    roots = components(similarity_links(placed).unionByName(same))
+    others, last_id = without_id(docs.select("doc_id", "text"))
+    placed, roots = linked(docs, others)
     joined = placed.select("doc_id", "n_shingles").join(roots, placed.doc_id == roots.node, "left")
-    known = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
-    return joined.select(known.alias("doc_id"), "n_shingles", F.coalesce("component", known).alias("component_id"))
+    known = lambda c: F.when(F.col(c) <= last_id, F.col(c))
+    return joined.select(known("doc_id").alias("doc_id"), "n_shingles",
+                         F.coalesce(known("component"), known("doc_id")).alias("component_id"))
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that are near-duplicates of one with a smaller id."""
-    groups = near_duplicate_groups(docs).where("component_id < doc_id or (doc_id is null and component_id is not null)")
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those that are near-duplicates of one with a smaller id.
+
+    Rows without an id count as later than all others, in their own order.
+    """
+    others, _ = without_id(docs)
+    _, roots = linked(docs, others)
+    gone = roots.select(F.col("node").alias("doc_id")).distinct()
+    return docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        others.join(gone, F.col("key") == gone.doc_id, "left_anti").select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
