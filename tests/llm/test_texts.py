@@ -197,6 +197,29 @@ def test_license_notices_are_found(spark):
     assert {(r.doc_id, r.position, r.license) for r in rows} == {(1, 1, "MIT"), (2, 0, "Apache-2.0"), (5, 0, "CC-BY-NC-4.0")}
 
 
+def test_license_notices_are_found_within_longer_text(spark):
+    # Documents made up around real notices.
+    notices = dict(reversed(licenses.NOTICES[:13]))
+    permission, gpl = licenses.NOTICES[2][1].split(" "), next(t for k, t in licenses.NOTICES if k == "GPL-3.0" and len(t) > 9999)
+    header = next(t for k, t in licenses.NOTICES if k == "GPL-3.0" and t.startswith("This program")).split(" ")
+    wrap = lambda words, mark, end: end.join(mark + " ".join(words[k:k + 9]) for k in range(0, len(words), 9))
+    prose = " ".join(f"word{k}" for k in range(300))
+    found = {
+        1: "Copyright 2020 J. Doe. All rights reserved. Released under the MIT License.",
+        2: f"{prose} {notices['MPL-2.0']} {prose}",
+        3: "/*\n * A program\n *\n" + wrap(permission, " * ", "\n") + "\n *\n */\nint main;",
+        4: f"{prose}\r\n\r\n" + wrap(header, "", "\r\n") + f"\r\n\r\n{prose}",
+        5: f"{prose}\n{gpl}\n{prose}",
+        6: "Released under the MIT License. See there. Licensed under CC BY 4.0. And again: Released under the MIT License.",
+        7: prose,
+    }
+    rows = licenses.license_scan(documents(spark, found)).collect()
+    assert sorted((r.doc_id, r.unit, r.license) for r in rows) == [
+        (1, "line", "MIT"), (2, "line", "MPL-2.0"), (3, "paragraph", "MIT"), (4, "paragraph", "GPL-3.0"),
+        (5, "document", "GPL-3.0"), (6, "line", "CC-BY-4.0"), (6, "line", "MIT"), (6, "line", "MIT")]
+    assert all(r.dice == 1 for r in rows)
+
+
 OPERATORS = {
     "near duplicates": ngram_join.near_duplicate_groups, "first of groups": ngram_join.first_of_each_group,
     "passages": passages.drop_repeated_passages, "substrings": substrings.drop_repeated_substrings,

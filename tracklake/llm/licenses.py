@@ -1,15 +1,19 @@
 """Finding licence notices in text.
 
-Lines, paragraphs and whole documents are normalised and compared with
-licence notices by the Dice coefficient of their word bigrams. A text with
-far fewer or more bigrams than a notice can't be similar enough, so notices
-are looked up by bigram count: most text meets no notice at all.
+A notice may stand anywhere: within a line, over several lines, behind
+comment marks. Texts are read as one row of words. The places where bigrams
+of a notice stand mark the stretches it may be made of, and every run of
+words from one such stretch to another is compared with the notice by the
+Dice coefficient of their distinct word bigrams. Most texts hold too few of
+a notice's rare bigrams to be compared at all.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,61 +42,128 @@ NOTICES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *((license_id, f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+       f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+      for license_id, name, version in (
+          ("GPL-3.0", "GNU General Public License", "3"), ("GPL-2.0", "GNU General Public License", "2"),
+          ("LGPL-3.0", "GNU Lesser General Public License", "3"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+          ("AGPL-3.0", "GNU Affero General Public License", "3"))),
+    # Whole licence texts.
+    *((path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in sorted(Path(__file__).with_name("notices").glob("*.txt"))),
 )
 
 
+NOTICE = "notice int, license string, pairs array<array<string>>, n_rare int, least_rare int, least_common int, longest int"
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def bigrams(words: Column) -> Column:
-    """Neighbouring word pairs; ``words`` is sliced, so it should be a column."""
-    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                      lambda a, b: F.concat_ws(" ", a, b))
+    """Hashes of neighbouring word pairs."""
+    after = lambda w, k: F.slice(w, k, F.greatest(F.size(w) - 1, F.lit(0)))
+    return bound(words, lambda w: F.zip_with(after(w, 1), after(w, 2), lambda a, b: F.xxhash64(a, b)))
+
 
+def notice_table(spark: SparkSession, notices=NOTICES, min_dice: float = MIN_DICE) -> DataFrame:
+    """One row per notice: its distinct bigrams, the rare ones, and what a similar passage has at least.
 
-def notice_sizes(notices=NOTICES, min_dice: float = MIN_DICE) -> list[tuple[int, int, str, list[str]]]:
-    """One row per notice and number of bigrams that a similar enough passage may have."""
+    A similar passage lacks at most a certain number of the notice's
+    bigrams, so of any larger choice of them it has the rest. The choice
+    falls on the longest, which other texts have least often.
+    """
     rows = []
     for number, (license_id, notice) in enumerate(notices):
         words = re.findall("[a-z0-9]+", notice.lower())
-        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        pairs = sorted(set(zip(words, words[1:])), key=lambda p: (-len(p[0]) - len(p[1]), p))
         least = math.ceil(len(pairs) * min_dice / (2 - min_dice) - 1e-9)
-        most = math.floor(len(pairs) * (2 - min_dice) / min_dice + 1e-9)
-        rows += [(n, number, license_id, pairs) for n in range(max(least, 1), most + 1)]
-    return rows
+        least_rare = max(1, least // 8)
+        longest = math.floor((len(words) - 1) * (2 - min_dice) / min_dice + 1e-9)
+        rows.append((number, license_id, [list(p) for p in pairs], len(pairs) - least + least_rare, least_rare, least, longest))
+    return spark.createDataFrame(rows, NOTICE).withColumn(
+        "pairs", F.transform("pairs", lambda p: F.xxhash64(p[0], p[1]))).withColumn("rare", F.slice("pairs", 1, F.col("n_rare")))
+
+
+def close_windows(min_dice: float) -> Column:
+    """The runs of bigrams in ``grams`` that are close to the notice with ``pairs``.
+
+    The closest run begins and ends with a whole stretch of the notice's
+    bigrams, as taking in more of them never makes it less close. Nor does
+    it begin or end with a stretch that is short against the gap behind it.
+    """
+    places = F.filter(F.transform("grams", lambda g, i: F.when(F.array_contains("pairs", g), i)), lambda i: i.isNotNull())
+
+    def stretches(p: Column) -> Column:
+        numbered = F.transform(p, lambda at, n: F.struct(at.alias("at"), n.alias("n")))
+        edge = lambda step: F.filter(numbered, lambda x: F.coalesce(F.get(p, x["n"] + step) != x["at"] + step, F.lit(True)))
+        return F.zip_with(edge(-1), edge(1), lambda a, b: F.struct(
+            a["at"].alias("start"), a["n"].alias("before"), b["at"].alias("end"), b["n"].alias("last")))
+
+    def marked(runs: Column) -> Column:
+        room = lambda r: (r["end"] - r["start"] + 1) * (2 / min_dice)
+        return F.transform(runs, lambda r, n: F.struct(
+            r["start"].alias("start"), r["before"].alias("before"), r["end"].alias("end"), r["last"].alias("last"),
+            F.coalesce(F.get(runs, n + 1)["start"] - r["start"] <= room(r), F.lit(False)).alias("opens"),
+            F.coalesce(r["end"] - F.get(runs, n - 1)["end"] <= room(r), F.lit(False)).alias("closes")))
+
+    def measured(a: Column, b: Column) -> Column:
+        size = b["end"] - a["start"] + 1
+        return bound(F.slice("grams", a["start"] + 1, size), lambda part: F.struct(
+            (2.0 * F.size(F.array_intersect(part, "pairs")) / (F.size(F.array_distinct(part)) + F.size("pairs"))).alias("dice"),
+            (size + 1).alias("n_words"), (-F.col("notice")).alias("order"), a["start"].alias("first_word"), F.col("license").alias("license")))
+
+    fits = lambda a, b: ((b["last"] - a["before"] + 1 >= F.col("least_common")) & (b["end"] - a["start"] < F.col("longest"))
+                         & ((a["start"] == b["start"]) | (a["opens"] & b["closes"] & (a["start"] < b["start"]))))
+    windows = lambda runs: F.flatten(F.transform(runs, lambda a: F.transform(
+        F.filter(runs, lambda b: fits(a, b)), lambda b: measured(a, b))))
+    return F.filter(bound(places, lambda p: bound(stretches(p), lambda r: bound(marked(r), windows))), lambda w: w["dice"] >= min_dice)
+
+
+def apart(windows: Column) -> Column:
+    """The closest windows, without those that overlap a closer one; of equally close ones the longest counts."""
+    overlap = lambda x, y: (x["first_word"] < y["first_word"] + y["n_words"]) & (y["first_word"] < x["first_word"] + x["n_words"])
+    return bound(F.sort_array(windows, asc=False), lambda w: F.aggregate(
+        w, F.filter(w, lambda x: F.lit(False)),
+        lambda kept, x: F.when(F.exists(kept, lambda y: overlap(x, y)), kept).otherwise(F.concat(kept, F.array(x)))))
+
+
+def place(separator: str, word: Column) -> Column:
+    """The number of the part of ``text`` that holds a word, from 0."""
+    counts = F.transform(F.split("text", separator), lambda x: F.regexp_count(x, F.lit("[A-Za-z0-9]+")))
+    return F.aggregate(counts, F.struct(F.lit(0).alias("words"), F.lit(0).alias("part")), lambda so_far, n: F.struct(
+        (so_far["words"] + n).alias("words"), (so_far["part"] + (so_far["words"] + n <= word).cast("int")).alias("part")))["part"]
 
 
 def license_scan(docs: DataFrame, notices=NOTICES, min_dice: float = MIN_DICE) -> DataFrame:
     """Each passage that is close to a licence notice, with the closest one.
 
-    Returns doc_id, ``unit`` (line, paragraph or document), ``position`` of
-    the passage among its kind from 0, ``license`` and ``dice``; of equally
-    close notices the first listed counts. Words are runs of a-z and 0-9
-    once A-Z is lower-cased; a passage's size is its number of bigrams,
-    repeats included. A null or empty text has no passages; repeated rows
-    and null ids are scanned like others; other columns are not read.
+    Returns doc_id, ``unit`` (the line, paragraph or document that holds the
+    whole passage), ``position`` of that unit among its kind from 0,
+    ``license``, ``dice``, and the passage's ``first_word`` from 0 and
+    ``n_words``. Passages don't overlap; of equally close notices the
+    longest counts, then the first listed. Words are runs of a-z and 0-9
+    once A-Z is lower-cased. A null or empty text has no passages; repeated
+    rows and null ids are scanned like others; other columns are not read.
     """
-    table = notice_sizes(notices, min_dice)
-    least, most = min(row[0] for row in table) + 1, max(row[0] for row in table) + 1
-    text = whole_text()
-    count = lambda x: F.regexp_count(x, F.lit("[A-Za-z0-9]+"))
-    passage = lambda unit: lambda x, i: F.struct(F.lit(unit).alias("unit"), i.alias("position"), x.alias("text"), count(x).alias("n_words"))
-    split = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"),
-                        F.transform(F.split(text, "\n"), passage("line")).alias("lines"),
-                        F.when(F.contains(text, F.lit("\n\n")), F.transform(F.split(text, "\n\n+"), passage("paragraph"))).alias("paragraphs"))
-    # Words don't cross lines, so a document's number of words is the sum over its lines.
-    whole = F.struct(F.lit("document").alias("unit"), F.lit(0).alias("position"), F.col("text"),
-                     F.aggregate("lines", F.lit(0), lambda total, x: total + x["n_words"]).alias("n_words"))
-    fits = lambda x: x["n_words"].between(least, most)
-    passages = F.concat(F.filter("lines", fits), F.coalesce(F.filter("paragraphs", fits), F.array()),
-                        F.filter(F.when(F.size("lines") > 1, F.array(whole)).otherwise(F.array()), fits))
-    words = split.select("doc_id", "row", F.explode(passages).alias("p")).select(
-        "doc_id", "row", "p.unit", "p.position",
-        F.regexp_extract_all(lower_ascii(F.col("p.text")), F.lit("[a-z0-9]+"), F.lit(0)).alias("words"))
-    sizes = docs.sparkSession.createDataFrame(table, "n_bigrams int, notice int, license string, notice_bigrams array<string>")
-    close = words.withColumn("n_bigrams", F.size("words") - 1).join(F.broadcast(sizes), "n_bigrams").withColumn(
-        "dice", 2.0 * F.size(F.array_intersect(bigrams(F.col("words")), "notice_bigrams"))
-        / (F.col("n_bigrams") + F.size("notice_bigrams")))
-    best = close.where(F.col("dice") >= min_dice).groupBy("doc_id", "row", "unit", "position").agg(
-        F.max(F.struct("dice", (-F.col("notice")).alias("order"), "license")).alias("best"))
-    return best.select("doc_id", "unit", "position", "best.license", "best.dice")
+    table = notice_table(docs.sparkSession, notices, min_dice)
+    rare = sorted({h for row in table.select("rare").collect() for h in row.rare})
+    words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit("[a-z0-9]+"), F.lit(0))
+    hits = docs.select("doc_id", F.col("text"), bigrams(words).alias("grams")).withColumn(
+        "hits", F.filter("grams", lambda g: g.isin(rare))).where(F.size("hits") > 0)
+    hits = hits.withColumn("row", F.monotonically_increasing_id())
+    pairs = hits.join(F.broadcast(table), F.size(F.array_intersect("hits", "rare")) >= F.col("least_rare"))
+    found = pairs.select("doc_id", "row", "text", F.explode_outer(apart(close_windows(min_dice))).alias("w")).where("w is not null")
+    last = F.col("w.first_word") + F.col("w.n_words") - 1
+    for name, separator in (("line", "\n"), ("paragraph", "\r?\n(?:[ \t]*\r?\n)+")):
+        found = found.withColumn(name, place(separator, F.col("w.first_word"))).withColumn(f"{name}_end", place(separator, last))
+    in_line, in_paragraph = F.col("line") == F.col("line_end"), F.col("paragraph") == F.col("paragraph_end")
+    placed = found.select("doc_id", "row", F.struct(
+        "w.*", F.when(in_line, "line").when(in_paragraph, "paragraph").otherwise("document").alias("unit"),
+        F.when(in_line, F.col("line")).when(in_paragraph, F.col("paragraph")).otherwise(0).alias("position")).alias("w"))
+    best = placed.groupBy("doc_id", "row").agg(F.collect_list("w").alias("w")).select("doc_id", F.explode_outer(apart(F.col("w"))).alias("w"))
+    return best.select("doc_id", "w.unit", "w.position", "w.license", "w.dice", "w.first_word", "w.n_words")
 
 
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
