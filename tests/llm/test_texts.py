@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import re
 
 import pytest
 
@@ -220,6 +221,16 @@ def test_license_notices_are_found_within_longer_text(spark):
     assert all(r.dice == 1 for r in rows)
 
 
+def test_repeated_bigrams_of_a_notice_count_once(spark):
+    # The beginning of a real notice, just long enough to be similar.
+    words = re.findall("[a-z]+", licenses.NOTICES[2][1].lower())
+    pairs = lambda n: set(zip(words[:n], words[1:n]))
+    dice = lambda n: 2 * len(pairs(n)) / (len(pairs(n)) + len(pairs(len(words))))
+    n = next(n for n in range(2, len(words)) if dice(n) >= licenses.MIN_DICE)
+    rows = licenses.license_scan(documents(spark, {1: " ".join(words[:n])})).collect()
+    assert [(r.license, r.n_words, r.dice) for r in rows] == [("MIT", n, pytest.approx(dice(n)))]
+
+
 OPERATORS = {
     "near duplicates": ngram_join.near_duplicate_groups, "first of groups": ngram_join.first_of_each_group,
     "passages": passages.drop_repeated_passages, "substrings": substrings.drop_repeated_substrings,
