@@ -351,7 +351,7 @@ WHERE s.id IS NULL
 _ARTISTS_JSON = '[{"href":"VARCHAR","id":"VARCHAR","name":"VARCHAR","type":"VARCHAR","uri":"VARCHAR"}]'
 
 
-def _landing_silver_sql(run_at: str, partition: str, album_popularity: bool = False) -> str:
+def landing_silver_sql(run_at: str, partition: str, album_popularity: bool = False) -> str:
     """Silver rows of the documents a run at ``run_at`` reads, stamped ``partition``.
 
     With ``album_popularity`` the album's popularity, which some documents
@@ -395,7 +395,7 @@ FROM t
 
 
 # Silver of a fresh lake after one daily run, and the rows of one append-only load.
-CREATE_MISSING_TABLES_SQL = _landing_silver_sql("2023-05-20 03:00:00+00", "20230520")
+CREATE_MISSING_TABLES_SQL = landing_silver_sql("2023-05-20 03:00:00+00", "20230520")
 LOAD_APPEND_SQL = CREATE_MISSING_TABLES_SQL
 
 
@@ -414,9 +414,9 @@ DAILY_REFRESH_SQL = _daily_refresh_sql()
 # whose keys no earlier silver row holds.
 BACKFILL_DAILY_REFRESH_SQL = (
     f"SELECT * FROM ({DAILY_REFRESH_SQL}) UNION ALL "
-    f"SELECT * FROM ({_landing_silver_sql('2023-05-21 03:00:00+00', '20230521')})"
+    f"SELECT * FROM ({landing_silver_sql('2023-05-21 03:00:00+00', '20230521')})"
 )
 
 
 # The run's flattened rows once the document schema gains the album popularity.
-INGEST_SCHEMA_EVOLUTION_SQL = _landing_silver_sql("2023-05-20 03:00:00+00", "20230520", album_popularity=True)
+INGEST_SCHEMA_EVOLUTION_SQL = landing_silver_sql("2023-05-20 03:00:00+00", "20230520", album_popularity=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.operators import changes, dimensions, history, reports, runs
+from tracklake.operators import changes, dimensions, history, repeats, reports, runs
 from tracklake.operators.nested import (
     expand_album,
     explode_items,
@@ -218,3 +218,19 @@ def album_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_retention_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.track_retention_curve(silver(spark, tables_dir))
+
+
+def playlist_duplicate_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeats.playlist_duplicate_songs(bronze(spark, tables_dir))
+
+
+def playlist_top_artists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.playlist_top_artists(silver(spark, tables_dir))
+
+
+def early_adopters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.early_adopters(silver(spark, tables_dir))
+
+
+def run_of_each_row_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.run_of_each_row(bronze(spark, tables_dir), load_table(spark, tables_dir, "load_runs"))

@@ -54,12 +54,20 @@ FROM pairs JOIN days USING (d) WHERE d > 1 GROUP BY owner_id, "partition"
 """
 
 
+PLAYLIST_ATTRIBUTES = ("name", "description", "owner_id", "public", "collaborative")
+
+
+def daily_attributes(bronze: DataFrame) -> DataFrame:
+    """Each playlist's attributes per load date; of several documents the greatest value of each."""
+    return bronze.where(F.col("id").isNotNull()).withColumn("owner_id", F.col("owner.id")).groupBy("id", PARTITION_COL).agg(
+        *[F.max(a).alias(a) for a in PLAYLIST_ATTRIBUTES])
+
+
 def playlist_attribute_history(bronze: DataFrame) -> DataFrame:
     """Each playlist's name, description, owner and visibility, one row per period in which all stayed the same."""
     days = partition_sequence(bronze).select(PARTITION_COL, "day_index")
-    attributes = ("name", "description", "owner_id", "public", "collaborative")
-    states = bronze.where(F.col("id").isNotNull()).withColumn("owner_id", F.col("owner.id")).groupBy("id", PARTITION_COL).agg(
-        *[F.max(a).alias(a) for a in attributes]).join(days, PARTITION_COL)
+    attributes = PLAYLIST_ATTRIBUTES
+    states = daily_attributes(bronze).join(days, PARTITION_COL)
     order = Window.partitionBy("id").orderBy("day_index")
     state = F.struct("day_index", *attributes)
     expected = F.struct((F.col("day_index") - 1).alias("day_index"), *attributes)

@@ -197,7 +197,7 @@ def flatten_with_position(bronze: DataFrame) -> DataFrame:
 # DuckDB statements of the same flattenings, over the bronze table.
 _ITEMS_SQL = 'SELECT id, "partition", file_name, unnest(tracks.items) AS item FROM playlist_bronze'
 
-_SILVER_SELECT = """
+SILVER_SELECT = """
   id AS id_playlist, item.track.album.album_type AS album_type, item.track.album.artists AS artistas_album,
   item.track.album.external_urls AS external_urls, item.track.album.href AS href_album,
   item.track.album.id AS id_album, item.track.album.name AS name_album,
@@ -210,7 +210,7 @@ _SILVER_SELECT = """
   item.track.type AS type_track, item.track.uri AS uri_track, "partition"
 """
 
-FLATTEN_TRACKS_SQL = f"SELECT {_SILVER_SELECT} FROM ({_ITEMS_SQL})"
+FLATTEN_TRACKS_SQL = f"SELECT {SILVER_SELECT} FROM ({_ITEMS_SQL})"
 
 EXPLODE_ITEMS_SQL = f"""
 SELECT id, "partition", item.added_at AS added_at, item.added_by.id AS added_by_id,
@@ -251,7 +251,7 @@ FROM (SELECT id, "partition", file_name, unnest(tracks.items) AS item,
 """
 
 FLATTEN_KEEP_EMPTY_SQL = f"""
-SELECT {_SILVER_SELECT} FROM ({_ITEMS_SQL}) WHERE id IS NOT NULL
+SELECT {SILVER_SELECT} FROM ({_ITEMS_SQL}) WHERE id IS NOT NULL
 UNION ALL
 SELECT id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
        NULL, NULL, NULL, NULL, NULL, NULL, NULL, "partition"

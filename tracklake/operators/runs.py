@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.control import load_date_col, utc_date
-from tracklake.schemas import DEFAULT_TIME_ZONE
+from tracklake.schemas import DEFAULT_TIME_ZONE, PARTITION_COL
 
 MANUAL_PREFIX = "manual__"
 
@@ -69,3 +69,28 @@ SELECT run_key, task_id, started_at,
                      ELSE logical_date + INTERVAL 1 DAY END AT TIME ZONE 'America/Sao_Paulo', '%Y%m%d') AS off_by_one
 FROM load_runs WHERE started_at IS NOT NULL
 """
+
+
+def run_of_each_row(bronze: DataFrame, runs: DataFrame, tz: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """Every bronze row with the job run that loaded it, or null if none fits.
+
+    That is the last successful load started on the row's load date in zone
+    ``tz``, and for a promoted row not after its promotion. A load date has a
+    few runs; they are gathered into one row, so the join adds no rows, and
+    each bronze row picks its own among them.
+    """
+    loads = runs.where("task_id = 'bronze' and state = 'success' and started_at is not null")
+    by_date = loads.groupBy(load_date_col(F.col("started_at"), tz).alias(PARTITION_COL)).agg(
+        F.collect_list(F.struct("started_at", "run_key")).alias("loads"))
+    fitting = F.filter("loads", lambda load: F.col("datesilver").isNull() | (load["started_at"] <= F.col("datesilver")))
+    return bronze.select("file_name", "id", PARTITION_COL, "datesilver").join(by_date, PARTITION_COL, "left").select(
+        "file_name", "id", PARTITION_COL, "datesilver", F.array_max(fitting)["run_key"].alias("run_key"))
+
+
+RUN_OF_EACH_ROW_SQL = """
+SELECT file_name, id, "partition", datesilver, (
+  SELECT arg_max(run_key, (started_at, run_key)) FROM load_runs r
+  WHERE task_id = 'bronze' AND state = 'success' AND strftime(started_at AT TIME ZONE 'America/Sao_Paulo', '%Y%m%d') = b."partition"
+    AND (b.datesilver IS NULL OR started_at <= b.datesilver)) AS run_key
+FROM playlist_bronze b
+"""

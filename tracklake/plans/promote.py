@@ -34,6 +34,7 @@ from tracklake.functions.control import item_count_or_zero, pending, processed_a
 from tracklake.operators.merge import dedupe_source, mark_rows, upsert
 from tracklake.operators.nested import flatten_tracks
 from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schema
+from tracklake.plans.swaps import finish_swaps
 from tracklake.schemas import PARTITION_COL, SILVER_KEY, struct_type
 from tracklake.sources.tables import only_partitions, partitions_of, read_table, replace_partitions
 
@@ -130,7 +131,8 @@ def resume_interrupted(
     marker_at: datetime | None,
     on_stage: Callable[[str], None] | None = None,
 ) -> int:
-    """Finish every promotion a stop interrupted after its result was computed."""
+    """Finish every promotion a stop interrupted after its result was computed, and every open swap."""
+    finish_swaps(spark, lake)
     batches = _interrupted(spark, lake)
     for batch_id in batches:
         _publish_and_mark(spark, lake, batch_id, marker_at, on_stage)
@@ -220,10 +222,10 @@ SELECT s.* FROM src s WHERE NOT EXISTS (SELECT 1 FROM tgt t WHERE {cond})
 
 
 def _pending_flattened_sql() -> str:
-    from tracklake.operators.nested import _SILVER_SELECT
+    from tracklake.operators.nested import SILVER_SELECT
 
     return (
-        f"SELECT {_SILVER_SELECT} FROM (SELECT id, \"partition\", unnest(tracks.items) AS item "
+        f"SELECT {SILVER_SELECT} FROM (SELECT id, \"partition\", unnest(tracks.items) AS item "
         "FROM playlist_bronze WHERE datesilver IS NULL)"
     )
 
