@@ -18,20 +18,23 @@ from tracklake.llm.text import WHITE_SPACE, documents, lower_ascii, stored, whol
 MIN_CHARS = 10
 SLICES = 256
 LINE = ("h1", "h2")
+# A row: its document, and which of its texts if several rows have that id.
+ROW = ("doc_id", "text_hash")
 
 
 def line_occurrences(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """A row for each line long enough to count, by the hashes of its trimmed, lower-cased text."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("pos", "line"))
-    lines = lines.select("doc_id", "pos", F.trim("line", F.lit(WHITE_SPACE)).alias("line"))
+    lines = docs.where("doc_id is not null").select(
+        "doc_id", F.hash("text").alias("text_hash"), F.posexplode(F.split(whole_text(), "\n")).alias("pos", "line"))
+    lines = lines.select(*ROW, "pos", F.trim("line", F.lit(WHITE_SPACE)).alias("line"))
     key = lower_ascii(F.col("line"))
     return lines.where(F.char_length("line") >= min_chars).select(
         F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int").alias("slice"), "doc_id", "pos")
+        F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int").alias("slice"), *ROW, "pos")
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Per document that loses lines: ``keep``, its lines as 64-bit words, a set bit for a kept line.
+    """Per row that loses lines: ``keep``, its lines as 64-bit words, a set bit for a kept line.
 
     Words in which every line stays are left out, so the bitmap is as short
     as the document's repeated part.
@@ -44,9 +47,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     owners = firsts.groupBy(*LINE).agg(F.min("first").alias("owner"), F.max("last").alias("last")).where("owner < last")
     by_slice = firsts.select(*LINE, "slice").join(owners.select(*LINE, "owner"), [*LINE])
     dropped = streamed.join(by_slice, [*LINE, "slice"]).where("doc_id > owner")
-    words = dropped.groupBy("doc_id", F.floor(F.col("pos") / 64).cast("int").alias("word")).agg(
+    words = dropped.groupBy(*ROW, F.floor(F.col("pos") / 64).cast("int").alias("word")).agg(
         F.bitwise_not(F.bit_or(F.expr("shiftleft(1L, pos % 64)"))).alias("bits"))
-    return words.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("keep"))
+    return words.groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("keep"))
 
 
 def dropped_positions(keep: Column) -> Column:
@@ -64,11 +67,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     documents hold it, only the one with the smallest doc_id keeps it, as
     often as it stands there; all other lines stay. A null or empty text is
     one empty line. Rows with a null doc_id keep their lines and take none
-    from others; rows that repeat a doc_id count as one document. Other
+    from others; rows that repeat a doc_id count as one document, but each
+    loses only lines of its own text. Other
     columns, whatever their names, stay inside ``row``.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(keep_bitmaps(docs, min_chars), "doc_id", "left")
+    rows = docs.select("doc_id", F.hash("text").alias("text_hash"), F.struct("*").alias("row"))
+    joined = rows.join(keep_bitmaps(docs, min_chars), [*ROW], "left")
     split = joined.select("row", "keep", F.split(whole_text(F.col("row.text")), "\n").alias("lines"))
     places = split.select("row", "keep", "lines", F.when(F.col("keep").isNotNull(), F.array_except(
         F.sequence(F.lit(0), F.size("lines") - 1), dropped_positions(F.col("keep")))).alias("places"))
