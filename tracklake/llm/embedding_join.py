@@ -140,7 +140,10 @@ def join_blocks(rows: pa.Table, min_cosine: float = MIN_COSINE) -> pa.Table:
     vectors = unit_vectors(rows.column("embedding"))
     centres = np.stack(rows.column("centres").to_numpy())
     split = int((blocks == blocks[0]).sum())
-    within = split == len(ids)
+    within = rows.column("a")[0] == rows.column("b")[0]
+    if split == len(ids) and not within:
+        # The other block has no vector of this length.
+        return pa.table({name: pa.array([], pa.int64()) for name in ("vec_id", "links", "lowest")})
     left = CoverTree(vectors[:split], centres[:split])
     right = left if within else CoverTree(vectors[split:], centres[split:])
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
