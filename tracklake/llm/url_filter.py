@@ -78,6 +78,7 @@ class RuleFile:
         self.table = data[8:8 + 32 * n].view(np.uint64).reshape(n, 4)
         self.strings = data[8 + 32 * n:]
         self.digests = self.table[:, 0]
+        self.longest_host = int(self.table[:, 3].max()) if n else 0
 
     def longest(self, host: str, path: str, first: int, last: int) -> str | None:
         """Of the rules first to last, the longest that really has this host and fits the path."""
@@ -96,7 +97,9 @@ def judge_hosts(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.Rec
         hosts, paths = batch.column("host").to_pylist(), batch.column("path").to_pylist()
         domains, owners = [], []
         for row, host in enumerate(hosts):
-            at = 0
+            # Longer domains than any rule's can't match, so they aren't cut out of a long host.
+            spare = len(host) - rules.longest_host
+            at = 0 if spare <= 0 else host.find(".", spare - 1) + 1 or -1
             while at >= 0 and host:
                 domains.append(host[at:])
                 owners.append(row)
