@@ -7,6 +7,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import SCHEMA, UPPER, WHITE_SPACE, Groups, documents, texts, words
 from tracklake.llm import bpe, licenses, line_dedup, mixing, ngram_join, passages, quality, substrings
@@ -113,6 +114,32 @@ def test_repeated_lines_go(spark, seed):
     assert line_dedup.deduplicated_documents(documents(spark, found)).columns == documents(spark, found).columns
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    rows = [(1, "shared by several\nfirst text"), (2, "only in this row\nshared by several"), (2, "shared by several\nnobody else has this"),
+            (2, "shared by several\nnobody else has this"), (3, "nobody else has this\nshared by several\nthird row's own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r.row.doc_id, r.kept_text) for r in line_dedup.drop_repeated_lines(docs).collect())
+    assert kept == [(1, rows[0][1]), (2, "nobody else has this"), (2, "nobody else has this"), (2, "only in this row"), (3, "third row's own")]
+
+
+def test_quality_verdicts_do_not_depend_on_how_rows_are_dealt(spark):
+    # Texts made up to lie close to the limits.
+    found = {k: " ".join(["#" * (k % 40)] * (k % 7) + [f"w{(k * j) % 91}x{j}" * (1 + k % 3) for j in range(60)]) for k in range(600)}
+    limits = lambda parts: sorted(map(tuple, quality.limits(quality.with_measures(quality.with_counts(
+        documents(spark, found).repartition(parts))).select("row.lang", "row.source", *quality.MEASURES)).collect()), key=str)
+    assert limits(2) == limits(7)
+
+
+def test_quartiles_are_close_to_exact_ones(spark):
+    values = [0.001 * k * k for k in range(1, 1000)]
+    measured = spark.createDataFrame([("en", "a", v) for v in values], "lang string, source string, v double")
+    least = quality.MEASURES["symbols_per_word"]
+    sketch = measured.select("lang", F.lit("symbols_per_word").alias("measure"), quality.bin_of(F.col("v"), least).alias("bin")).groupBy(
+        "lang", "measure", "bin").agg(F.count("*").alias("n"))
+    found = quality.quartiles(sketch, ["lang"]).first()
+    assert found.n == 999 and found.quartiles == pytest.approx([values[249], values[749]], rel=0.01)
+
+
 def test_quality_counts_and_base_rule(spark):
     found = texts(11) | {3000: "# a|b <x>\n\n a \n a\nb & % $ *\n b"}
     got = {r.row.doc_id: r for r in quality.judge(documents(spark, found)).collect()}

@@ -17,7 +17,8 @@ def made_up_vectors(seed: int) -> dict[int, list[float] | None]:
         for k in range(rng.integers(1, 12)):
             found[len(found) * 2] = (rng.uniform(0.1, 50) * (centre + rng.normal(size=12) * 0.07 * k)).tolist()
     copies = {1001: found[4], 1003: [x * 1e-30 for x in found[4]]}
-    return found | copies | {1005: None, 1007: [0.0] * 12, 1009: [float("nan")] * 12, 1011: [1.0, None] * 6, 1013: [1.0] * 3, 1015: []}
+    return found | copies | {1005: None, 1007: [0.0] * 12, 1009: [float("nan")] * 12, 1011: [1.0, None] * 6, 1013: [1.0] * 3, 1015: []} | {
+        2001 + 2 * k: [1.0, 2.0, 3.0 + k % 3 * 0.01] for k in range(10)}
 
 
 @pytest.mark.parametrize("block", [8192, 20])
@@ -25,11 +26,11 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_join, "BLOCK", block)
     found = made_up_vectors(3)
     usable = {k: np.array(v) / np.linalg.norm(v) for k, v in found.items()
-              if v and len(v) == 12 and None not in v and np.isfinite(v).all() and any(v)}
+              if v and None not in v and np.isfinite(v).all() and any(v)}
     groups, links = Groups(found), dict.fromkeys(found, 0)
     for a in usable:
         for b in usable:
-            if a != b and usable[a] @ usable[b] >= 0.95:
+            if a != b and len(usable[a]) == len(usable[b]) and usable[a] @ usable[b] >= 0.95:
                 links[a] += 1
                 groups.join(a, b)
     rows = spark.createDataFrame([(k, v, "x") for k, v in found.items()], "vec_id long, embedding array<double>, node string")
@@ -52,6 +53,13 @@ def test_components_of_chains_and_stars(spark):
     assert got == {x: groups.of(x) for x in groups.above if groups.of(x) != x}
 
 
+def test_long_hosts_are_judged_by_their_end(spark):
+    hosts = {1: "a." * 500_000 + "net", 2: "a." * 500_000 + "org", 3: "b" * 1_000_000, 4: "x.example.net", 5: ".", 6: "a" * 30 + "net"}
+    pages = spark.createDataFrame([(k, f"http://{host}/en/") for k, host in hosts.items()], "page_id long, url string")
+    got = {r.page_id: r.rule for r in url_filter.filter_urls(pages).collect()}
+    assert got == {1: "net/", 2: None, 3: None, 4: "example.net/en/", 5: None, 6: None}
+
+
 def test_longest_url_rule_wins(spark):
     urls = {
         1: ("HTTPS://Sub.Example.NET/en/x?q#f", "sub.example.net", "/en/x", "example.net/en/", "allow"),

@@ -3,7 +3,8 @@
 A fixed limit on, say, symbols per word is wrong for some source or other.
 Here the limits come from the corpus: every (language, source) pair gets
 quantile sketches of a few measures, which are merged for the language as a
-whole. A pair's limits lie between its own and its language's, the nearer to
+whole. A sketch counts values in fixed bins, so it comes out the same however
+rows are dealt, and so do the verdicts. A pair's limits lie between its own and its language's, the nearer to
 its own the more documents it has, and a document is turned away when a
 measure lies far outside the middle half of its group.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm.text import WHITE_SPACE, documents, stored, whole_text, words_of
@@ -79,6 +80,24 @@ def with_measures(counted: DataFrame) -> DataFrame:
     })
 
 
+def bin_of(value: Column, least: float) -> Column:
+    """The bin of a value: bins are a hundredth of ``least`` wide near 0 and one per cent wide far from it."""
+    return F.round(F.asinh(value / least) * 100).cast("int")
+
+
+def value_of(number: Column, least: Column) -> Column:
+    return F.sinh(number / 100) * least
+
+
+def quartiles(sketches: DataFrame, group: list[str]) -> DataFrame:
+    """Per group and measure the number of values, and the first and third quartile."""
+    so_far = Window.partitionBy(*group, "measure").orderBy("bin")
+    counted = sketches.withColumn("below", F.sum("n").over(so_far)).withColumn("total", F.sum("n").over(Window.partitionBy(*group, "measure")))
+    least = F.element_at(F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair]), F.col("measure"))
+    at = lambda share: value_of(F.min(F.when(F.col("below") >= share * F.col("total"), F.col("bin"))), F.first(least))
+    return counted.groupBy(*group, "measure").agg(F.first("total").alias("n"), F.array(at(0.25), at(0.75)).alias("quartiles"))
+
+
 def limits(measured: DataFrame) -> DataFrame:
     """Per language and source, the lowest and highest value allowed for each measure.
 
@@ -88,21 +107,21 @@ def limits(measured: DataFrame) -> DataFrame:
     which is 10 documents, the middle half of a source is within its limits
     however far it is from its language.
     """
-    sketches = measured.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    languages = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
-    both = sketches.alias("s").join(languages.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
-    columns = [F.col("s.lang").alias("lang"), F.col("s.source").alias("source")]
-    for m, least in MEASURES.items():
-        n = F.kll_sketch_get_n_double(m)
-        weight = n / (n + LANGUAGE_WEIGHT)
-        own, common = (F.when(F.kll_sketch_get_n_double(c) > 0, F.col(c)) for c in (m, f"all_{m}"))
-        quartiles = [[F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (own, common)] for q in (0.25, 0.75)]
-        low, high = (weight * a + (1 - weight) * b for a, b in quartiles)
-        apart = F.greatest(*[F.abs(a - b) for a, b in quartiles])
-        spread = (F.greatest(high - low, F.lit(least)) + weight * (1 - weight) * apart) * FENCE
-        columns += [(low - spread).alias(f"low_{m}"), (high + spread).alias(f"high_{m}")]
-    return both.select(*columns)
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), bin_of(F.col(m), least).alias("bin")) for m, least in MEASURES.items()])
+    sketches = measured.select("lang", "source", F.inline(values)).where("bin is not null").groupBy("lang", "source", "measure", "bin").agg(
+        F.count("*").alias("n"))
+    languages = sketches.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n"))
+    both = quartiles(sketches, ["lang", "source"]).alias("s").join(
+        quartiles(languages, ["lang"]).alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")) & (F.col("s.measure") == F.col("l.measure")))
+    weight = F.col("s.n") / (F.col("s.n") + LANGUAGE_WEIGHT)
+    own, common = F.col("s.quartiles"), F.col("l.quartiles")
+    low, high = (weight * own[k] + (1 - weight) * common[k] for k in (0, 1))
+    apart = F.greatest(*[F.abs(own[k] - common[k]) for k in (0, 1)])
+    of = lambda m, value: F.max(F.when(F.col("s.measure") == m, value))
+    spread = lambda least: (F.greatest(high - low, F.lit(least)) + weight * (1 - weight) * apart) * FENCE
+    return both.groupBy("s.lang", "s.source").agg(*[
+        column for m, least in MEASURES.items()
+        for column in (of(m, low - spread(least)).alias(f"low_{m}"), of(m, high + spread(least)).alias(f"high_{m}"))])
 
 
 def judge(docs: DataFrame, whole_rows: bool = True) -> DataFrame:
