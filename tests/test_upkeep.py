@@ -19,6 +19,7 @@ from tracklake.plans.daily import daily_refresh
 from tracklake.plans.erase import erase_user, read_landing, store_landing
 from tracklake.plans.landing_upkeep import clear_landing, reload_day
 from tracklake.schemas import silver_schema
+from tracklake.schemas import silver_schema
 from tracklake.sources import tables as storage
 
 SQL = [
@@ -365,3 +366,28 @@ def test_cleared_files_report_their_rows(spark, sf001):
     lake_jobs.ingest_bronze(spark, lake, landing_files(spark, sf001), LANDING_RUN_AT)
     loaded = Counter(r.file_name for r in lake_jobs.read_bronze(spark, lake).where("partition = '20230520'").collect())
     assert {path: r.n_rows for path, r in got.items()} == {path: loaded[path] for path in got} and sum(loaded.values()) > 0
+
+
+def test_compacted_table_follows_later_writes(spark, sf001):
+    lake = lake_jobs.stage_lake(spark, sf001, "compact-test", with_tables=False)
+    silver = reports.silver(spark, sf001).where("partition in ('20230507', '20230508')")
+    silver.repartition(5).write.partitionBy("partition").parquet(lake.silver)
+    name = "followed_" + lake.silver.split("/")[-2].replace("-", "_")
+    storage.register_table(spark, name, lake.silver, silver_schema())
+    assert storage.compact_table(spark, name, f"{lake.journal}/files") == ["20230507", "20230508"]
+    assert rows_of_spark(spark.table(name)) == rows_of_spark(silver.select(*spark.table(name).columns))
+    assert len(lake_jobs.read_silver(spark, lake).inputFiles()) == 2 and storage.compact_table(spark, name, f"{lake.journal}/files") == []
+    storage.replace_partitions(silver.where("partition = '20230508'").limit(5), lake.silver)
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).where("partition = '20230508'").count() == 5
+    assert rows_of_spark(spark.table(name)) == rows_of_spark(lake_jobs.read_silver(spark, lake))
+
+
+def test_daily_load_opens_no_file_of_other_dates_for_its_schema(spark, sf001, monkeypatch):
+    from tracklake.plans import lake as lakes
+
+    lake = lake_jobs.stage_lake(spark, sf001, "schema-test")
+    daily_refresh(spark, lake, landing_files(spark, sf001), LANDING_RUN_AT)
+    monkeypatch.setattr(lakes, "merged_schema", lambda *_: pytest.fail("footers of all files read again"))
+    daily_refresh(spark, lake, landing_files(spark, sf001), LANDING_RUN_AT + timedelta(days=1))
+    assert lake_jobs.read_silver(spark, lake).where("partition = '20230521'").count() > 0

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tracklake.operators.nested import flatten_tracks
 from tracklake.schemas import DEFAULT_TIME_ZONE, PARTITION_COL, bronze_schema_for, document_schema, silver_schema
 from tracklake.sources.schema_evolution import widen
-from tracklake.sources.tables import merged_schema
+from tracklake.sources.tables import merged_schema, table_schema
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,30 @@ class Lake:
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/_journal", tz)
 
 
+def remember_schema(spark: SparkSession, lake: Lake, table: str, schema: T.StructType) -> None:
+    """Keep the columns of the lake's ``table`` beside its journal, as a table without rows."""
+    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{lake.journal}/_schemas/{table}")
+
+
+def remembered_schema(spark: SparkSession, lake: Lake, table: str) -> T.StructType | None:
+    """The columns of the lake's ``table``, or None when it doesn't exist.
+
+    Whatever adds columns remembers them, so a run opens one small file. Only
+    for a table that was made elsewhere are the columns of all its files
+    merged, once.
+    """
+    known = table_schema(spark, f"{lake.journal}/_schemas/{table}")
+    if known is None:
+        known = merged_schema(spark, getattr(lake, table))
+        if known is not None:
+            remember_schema(spark, lake, table, known)
+    return known
+
+
 def stored_document_schema(spark: SparkSession, lake: Lake) -> T.StructType:
     """The declared document schema with every field that bronze has gained since."""
     declared = document_schema()
-    stored = merged_schema(spark, lake.bronze)
+    stored = remembered_schema(spark, lake, "bronze")
     if stored is None:
         return declared
     control = set(bronze_schema_for(T.StructType([])).fieldNames())
@@ -55,6 +75,6 @@ def stored_silver_schema(spark: SparkSession, lake: Lake) -> T.StructType:
     columns that only silver has come before the load date.
     """
     flat = flatten_tracks(spark.createDataFrame([], stored_bronze_schema(spark, lake))).schema
-    stored = merged_schema(spark, lake.silver) or silver_schema()
+    stored = remembered_schema(spark, lake, "silver") or silver_schema()
     own = [T.StructField(f.name, f.dataType) for f in stored.fields if f.name not in flat.fieldNames()]
     return T.StructType([f for f in flat.fields if f.name != PARTITION_COL] + own + [flat[PARTITION_COL]])

@@ -113,21 +113,17 @@ def merged_schema(spark: SparkSession, path: str, partition_by: Sequence[str] =
     return read_table(spark, path, partition_by=partition_by, merge_schema=True).schema
 
 
-def _balanced(df: DataFrame, partition_by: Sequence[str], force: bool = False) -> DataFrame:
-    """Group rows by partition value before a partitioned write, when it pays.
+def _balanced(df: DataFrame, partition_by: Sequence[str], rebalance: bool) -> DataFrame:
+    """Group rows by partition value before a partitioned write, when the caller asks for it.
 
     Many tasks each holding rows of many load dates would write tasks ×
     dates small files. REBALANCE lets adaptive execution split a large load
     date over several tasks and merge small ones, so each directory gets a
     few well-sized files (a plain repartition by date would send a whole day
-    to one task). A frame with few partitions already writes few files per
-    date, and is written as it is, sparing a shuffle of whole rows.
+    to one task). A frame whose tasks each hold few dates, as a daily load or
+    a table in date order, writes few files as it is and is spared the shuffle.
     """
-    if not partition_by:
-        return df
-    if force or df.rdd.getNumPartitions() > 2 * df.sparkSession.sparkContext.defaultParallelism:
-        return df.hint("rebalance", *partition_by)
-    return df
+    return df.hint("rebalance", *partition_by) if partition_by and rebalance else df
 
 
 def widens(old: T.DataType, new: T.DataType) -> bool:
@@ -161,6 +157,7 @@ def append(
     path: str,
     partition_by: Sequence[str] = (),
     merge_schema: bool = False,
+    rebalance: bool = False,
 ) -> None:
     """Append rows, without deduplication, after checking the table's schema.
 
@@ -174,7 +171,7 @@ def append(
         _check_append_schema(existing, df.schema, merge_schema)
         if not merge_schema:
             df = df.select(*existing.fieldNames())
-    writer = _balanced(df, partition_by).write.mode("append")
+    writer = _balanced(df, partition_by, rebalance).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -212,7 +209,7 @@ def checksum(df: DataFrame) -> tuple:
     return (row.n, row.s1, row.s2)
 
 
-def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False) -> None:
     """Create or replace a table, data and schema together.
 
     A static overwrite deletes the target before its input is read, so a
@@ -221,7 +218,7 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     """
     if table_exists(df.sparkSession, path) and _reads_from(df, path):
         raise UnsafeWriteError(f"overwrite of {path} from a frame that reads it")
-    writer = _balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _balanced(df, partition_by, rebalance).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -241,7 +238,7 @@ def replace_partitions(
     if not partition_by:
         raise UnsafeWriteError("replace_partitions needs a partitioned target")
     (
-        _balanced(df, partition_by, force=rebalance)
+        _balanced(df, partition_by, rebalance)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -357,27 +354,35 @@ def compact(
     if todo:
         table = only_partitions(read_table(spark, path, schema, partition_by), todo, column)
         staged = scratch_path(spark, "compact")
-        _balanced(table, partition_by, force=True).write.partitionBy(*partition_by).parquet(staged)
+        _balanced(table, partition_by, rebalance=True).write.partitionBy(*partition_by).parquet(staged)
         replace_partitions(read_table(spark, staged, schema, partition_by), path, partition_by)
     return todo
 
 
 def compact_table(spark: SparkSession, table: str, location: str, column: str = PARTITION_COL, max_files: int = 1) -> list[str]:
-    """Compact a registered table without a moment in which its readers miss or double a row.
-
-    Each partition with more than ``max_files`` files is rewritten to a new
-    folder under ``location``, and then the catalog is pointed at that: one
-    metadata change per partition. The old files stay where they are, for
-    queries that still read them. Returns the compacted partition values.
+    """Compact a registered table without a moment in which those who read it by name miss or double a row.
+
+    Each partition with more than ``max_files`` files is first rewritten to a
+    new folder under ``location``, and the catalog is pointed at that. Then
+    the same rows replace the partition where the table lives, and the
+    catalog is pointed back, so whatever writes to the table by path is seen
+    by name as before. If a stop leaves partitions elsewhere, the next
+    compaction brings them back. Returns the compacted partition values.
     """
+    base = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type.rstrip("/")
     rows = spark.table(table)
-    files = rows.select(column, F.col("_metadata.file_path").alias("f")).distinct().groupBy(column).count()
+    away = ~F.contains(F.col("f"), F.lit(f"{_location(base)[2]}/{column}="))
+    files = rows.select(column, F.col("_metadata.file_path").alias("f")).distinct().groupBy(column).agg(
+        F.count("*").alias("n"), F.bool_or(away).alias("away"))
     # One row per partition value.
-    todo = sorted(r[0] for r in files.where(F.col("count") > max_files).select(column).collect())
+    todo = sorted(r[0] for r in files.where((F.col("n") > max_files) | F.col("away")).select(column).collect())
     if todo:
         new = f"{location.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
-        _balanced(only_partitions(rows, todo, column), (column,), force=True).write.partitionBy(column).parquet(new)
-        for value in todo:
-            spark.sql(f"ALTER TABLE {table} PARTITION (`{column}` = '{value}') SET LOCATION '{new}/{column}={value}'")
-        spark.catalog.refreshTable(table)
+        _balanced(only_partitions(rows, todo, column), (column,), rebalance=True).write.partitionBy(column).parquet(new)
+        for place in (new, base):
+            if place == base:
+                replace_partitions(read_table(spark, new, rows.schema, (column,)), base, (column,))
+            for value in todo:
+                spark.sql(f"ALTER TABLE {table} PARTITION (`{column}` = '{value}') SET LOCATION '{place}/{column}={value}'")
+            spark.catalog.refreshTable(table)
     return todo
