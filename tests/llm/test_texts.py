@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -258,6 +260,36 @@ def test_repeated_bigrams_of_a_notice_count_once(spark):
     assert [(r.license, r.n_words, r.dice) for r in rows] == [("MIT", n, pytest.approx(dice(n)))]
 
 
+def test_all_licences_in_one_text(spark):
+    whole = [(k, t) for k, t in licenses.NOTICES if len(t) > 3000]
+    started = time.monotonic()
+    rows = licenses.license_scan(documents(spark, {1: "\n\n".join(t for _, t in whole)})).collect()
+    assert time.monotonic() - started < 60
+    assert {k for k, _ in whole} <= {r.license for r in rows if r.dice == 1}
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_closest_passages_match_brute_force(spark, seed):
+    # A notice and texts around parts of it, all made up.
+    rng = random.Random(seed)
+    notice = [f"w{k}" for k in range(20)]
+    found = {}
+    for k in range(40):
+        copy = [w for w in notice if rng.random() < 0.93]
+        for _ in range(rng.randint(0, 2)):
+            copy.insert(rng.randrange(len(copy) + 1), "other")
+        found[k] = " ".join([f"a{j}" for j in range(rng.randint(0, 5))] + copy + [f"b{j}" for j in range(rng.randint(0, 5))])
+    pairs = lambda w: set(zip(w, w[1:]))
+
+    def best(text):
+        w = text.split(" ")
+        return max(2 * len(pairs(w[a:b]) & pairs(notice)) / len([*pairs(w[a:b]), *pairs(notice)]) for a in range(len(w)) for b in range(a + 2, len(w) + 1))
+
+    got = by_id(licenses.license_scan(documents(spark, found), [("own", " ".join(notice))]))
+    expected = {k: best(text) for k, text in found.items() if best(text) >= licenses.MIN_DICE}
+    assert {k: r.dice for k, r in got.items()} == pytest.approx(expected) and 5 < len(expected)
+
+
 OPERATORS = {
     "near duplicates": ngram_join.near_duplicate_groups, "first of groups": ngram_join.first_of_each_group,
     "passages": passages.drop_repeated_passages, "substrings": substrings.drop_repeated_substrings,

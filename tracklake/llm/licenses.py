@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,15 +86,29 @@ def notice_table(spark: SparkSession, notices=NOTICES, min_dice: float = MIN_DIC
         "pairs", F.transform("pairs", lambda p: F.xxhash64(p[0], p[1]))).withColumn("rare", F.slice("pairs", 1, F.col("n_rare")))
 
 
-def close_windows(min_dice: float) -> Column:
-    """The runs of bigrams in ``grams`` that are close to the notice with ``pairs``.
+def among(hashes: Iterable[int]) -> str:
+    """SQL for being one of these hashes; Spark looks such a list up in a set."""
+    return f"IN ({','.join(f'{h}L' for h in hashes)})"
+
+
+def places_of(pairs: dict[int, list[int]]) -> Column:
+    """Where in ``grams`` the bigrams of ``notice`` stand, given every notice's."""
+    held = " ".join(f"WHEN {notice} THEN g {among(own)}" for notice, own in pairs.items())
+    return F.expr(f"filter(transform(grams, (g, i) -> CASE WHEN CASE notice {held} END THEN i END), i -> i IS NOT NULL)")
+
+
+def close_windows(places: Column, min_dice: float) -> Column:
+    """The runs of bigrams in ``grams`` that are close to the notice with ``pairs``, whose bigrams stand at ``places``.
 
     The closest run begins and ends with a whole stretch of the notice's
     bigrams, as taking in more of them never makes it less close. Nor does
     it begin or end with a stretch that is short against the gap behind it.
+    A stretch is only looked at as a beginning if enough of the notice's
+    bigrams follow within the longest run allowed, and only with the
+    stretches within that reach, so work grows with the text and not with
+    its square. Runs compete by counting every bigram; how close those that
+    remain are is then measured over distinct ones.
     """
-    places = F.filter(F.transform("grams", lambda g, i: F.when(F.array_contains("pairs", g), i)), lambda i: i.isNotNull())
-
     def stretches(p: Column) -> Column:
         numbered = F.transform(p, lambda at, n: F.struct(at.alias("at"), n.alias("n")))
         edge = lambda step: F.filter(numbered, lambda x: F.coalesce(F.get(p, x["n"] + step) != x["at"] + step, F.lit(True)))
@@ -108,17 +122,25 @@ def close_windows(min_dice: float) -> Column:
             F.coalesce(F.get(runs, n + 1)["start"] - r["start"] <= room(r), F.lit(False)).alias("opens"),
             F.coalesce(r["end"] - F.get(runs, n - 1)["end"] <= room(r), F.lit(False)).alias("closes")))
 
-    def measured(a: Column, b: Column) -> Column:
+    def counted(a: Column, b: Column) -> Column:
         size = b["end"] - a["start"] + 1
-        return bound(F.slice("grams", a["start"] + 1, size), lambda part: F.struct(
+        common = F.least(b["last"] - a["before"] + 1, F.size("pairs"))
+        return F.struct((2.0 * common / (size + F.size("pairs"))).alias("dice"), (size + 1).alias("n_words"), a["start"].alias("first_word"))
+
+    def measured(w: Column) -> Column:
+        return bound(F.slice("grams", w["first_word"] + 1, w["n_words"] - 1), lambda part: F.struct(
             (2.0 * F.size(F.array_intersect(part, "pairs")) / (F.size(F.array_distinct(part)) + F.size("pairs"))).alias("dice"),
-            (size + 1).alias("n_words"), (-F.col("notice")).alias("order"), a["start"].alias("first_word"), F.col("license").alias("license")))
+            w["n_words"].alias("n_words"), (-F.col("notice")).alias("order"), w["first_word"].alias("first_word"), F.col("license").alias("license")))
 
     fits = lambda a, b: ((b["last"] - a["before"] + 1 >= F.col("least_common")) & (b["end"] - a["start"] < F.col("longest"))
                          & ((a["start"] == b["start"]) | (a["opens"] & b["closes"] & (a["start"] < b["start"]))))
-    windows = lambda runs: F.flatten(F.transform(runs, lambda a: F.transform(
-        F.filter(runs, lambda b: fits(a, b)), lambda b: measured(a, b))))
-    return F.filter(bound(places, lambda p: bound(stretches(p), lambda r: bound(marked(r), windows))), lambda w: w["dice"] >= min_dice)
+    # Stretches have a gap between them, so no more than every other word starts one.
+    reach = (F.col("longest") / 2).cast("int") + 1
+    enough = lambda p, a: F.coalesce(F.get(p, a["before"] + F.col("least_common") - 1) - a["start"] < F.col("longest"), F.lit(False))
+    closest = lambda p, runs: F.transform(runs, lambda a, n: F.array_max(F.transform(
+        F.filter(F.slice(runs, n + 1, F.when(enough(p, a), reach).otherwise(0)), lambda b: fits(a, b)), lambda b: counted(a, b))))
+    found = bound(places, lambda p: bound(stretches(p), lambda r: bound(marked(r), lambda runs: closest(p, runs))))
+    return F.filter(F.transform(apart(F.filter(found, lambda w: w.isNotNull())), measured), lambda w: w["dice"] >= min_dice)
 
 
 def apart(windows: Column) -> Column:
@@ -148,13 +170,15 @@ def license_scan(docs: DataFrame, notices=NOTICES, min_dice: float = MIN_DICE) -
     rows and null ids are scanned like others; other columns are not read.
     """
     table = notice_table(docs.sparkSession, notices, min_dice)
-    rare = sorted({h for row in table.select("rare").collect() for h in row.rare})
+    held = table.select("notice", "pairs", "rare").collect()
+    rare = sorted({h for row in held for h in row.rare})
+    places = places_of({row.notice: row.pairs for row in held if row.pairs})
     words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit("[a-z0-9]+"), F.lit(0))
     hits = docs.select("doc_id", F.col("text"), bigrams(words).alias("grams")).withColumn(
-        "hits", F.filter("grams", lambda g: g.isin(rare))).where(F.size("hits") > 0)
+        "hits", F.expr(f"filter(grams, g -> g {among(rare)})")).where(F.size("hits") > 0)
     hits = hits.withColumn("row", F.monotonically_increasing_id())
     pairs = hits.join(F.broadcast(table), F.size(F.array_intersect("hits", "rare")) >= F.col("least_rare"))
-    found = pairs.select("doc_id", "row", "text", F.explode_outer(apart(close_windows(min_dice))).alias("w")).where("w is not null")
+    found = pairs.select("doc_id", "row", "text", F.explode_outer(apart(close_windows(places, min_dice))).alias("w")).where("w is not null")
     last = F.col("w.first_word") + F.col("w.n_words") - 1
     for name, separator in (("line", "\n"), ("paragraph", "\r?\n(?:[ \t]*\r?\n)+")):
         found = found.withColumn(name, place(separator, F.col("w.first_word"))).withColumn(f"{name}_end", place(separator, last))
