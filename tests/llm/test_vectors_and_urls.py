@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import Groups
 from tracklake.llm import embedding_join, url_filter
@@ -40,6 +41,19 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch, block):
     assert sum(links.values()) > 50
 
 
+def test_blocks_out_of_reach_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "BLOCK", 20)
+    rng = np.random.default_rng(5)
+    rows = [(k, (np.eye(8)[k % 8] + rng.normal(size=8) * 0.02).tolist()) for k in range(400)]
+    single = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("8 AS size", "*")
+    reach = embedding_join.link_distance(0.95)
+    planted = embedding_join.deal_and_plant(single, reach)
+    blocks = {r.block: r.vectors for r in planted.groupBy("block").agg(F.collect_set(F.col("vec_id") % 8).alias("vectors")).collect()}
+    pairs = {(r.a, r.b) for r in embedding_join.pairs_in_reach(planted, reach).collect()}
+    assert {(a, b) for a in blocks for b in blocks if a <= b and set(blocks[a]) & set(blocks[b])} <= pairs
+    assert len(pairs) < len(blocks) * (len(blocks) + 1) / 4
+
+
 def test_no_vectors(spark):
     assert embedding_join.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

@@ -1,10 +1,12 @@
 """Near-duplicate vectors: an exact join on cosine similarity by cover trees.
 
 Vectors are scaled to length one, where a cosine is a distance. They are
-dealt into blocks, each of which gets a cover tree: nested levels of centres
-whose radii halve from level to level. Each pair of blocks is one task that
-walks the two trees together and parts two nodes when their centres are
-farther apart than their covering radii and the linking distance together.
+dealt into blocks around the nearest of some pivots, and each block gets a
+cover tree: nested levels of centres whose radii halve from level to level.
+Two blocks that lie too far apart for any link never meet. Each other pair is
+one task that walks the two trees together and parts two nodes when their
+centres are farther apart than their covering radii and the linking distance
+together.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from tracklake.llm.text import stored
 MIN_COSINE = 0.95
 # Vectors of one block: what a task holds is at most two of them.
 BLOCK = 8192
+# Vectors that all others are dealt by, at most; which ones they are changes the work, never the links.
+PIVOTS = 256
 # Covers start at this radius; wider ones can hardly ever be parted.
 RADII = (0.4, 0.2, 0.1)
 # Pairs looked at together.
@@ -60,10 +64,58 @@ def cover(vectors: np.ndarray, radius: float) -> np.ndarray:
     return owner
 
 
-def plant(rows: pa.Table) -> pa.Table:
-    """One block's cover tree: for each vector its centre at every level, widest first."""
+def link_distance(min_cosine: float) -> float:
+    """How far apart linked unit vectors are at most, with room for rounding."""
+    return math.sqrt(2 - 2 * min_cosine) + 1e-6
+
+
+def choose_pivots(single: DataFrame, number: int) -> dict[int, np.ndarray]:
+    """Unit vectors by their length, the first ``number`` by the hash of their ids."""
+    rows = single.orderBy(F.xxhash64("vec_id"), "vec_id").limit(number).select("size", "embedding").toArrow()
+    sizes = rows.column("size").to_numpy()
+    return {size: unit_vectors(rows.filter(pa.array(sizes == size)).column("embedding")) for size in np.unique(sizes).tolist()}
+
+
+def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * vectors @ pivots.T, 0))
+
+
+def nearest_pivots(batches: Iterator[pa.RecordBatch], pivots: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Each vector with the ``cell`` of its nearest pivot; lengths without a pivot have one cell."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        sizes, cells = rows.column("size").to_numpy(), np.zeros(len(rows), np.int32)
+        for size in set(pivots).intersection(sizes.tolist()):
+            own = np.flatnonzero(sizes == size)
+            cells[own] = distances(unit_vectors(rows.column("embedding").take(pa.array(own))), pivots[size]).argmin(1)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells)], [*batch.schema.names, "cell"])
+
+
+def extent(vectors: np.ndarray, cell: int, pivots: np.ndarray | None, reach: float) -> dict:
+    """How far a block goes from its own pivot, and how near it comes to those of the cells it may have links with.
+
+    Of two linked vectors, neither is nearer to its own pivot than to the
+    other's by more than twice the linking distance.
+    """
+    if pivots is None:
+        return {"cell": cell, "far": 0.0, "near": [{"cell": cell, "distance": 0.0}]}
+    away = distances(vectors, pivots)
+    own = away[:, cell]
+    met = np.flatnonzero((away - own[:, None]).min(0) <= 2 * reach)
+    near = zip(met.tolist(), away[:, met].min(0).tolist())
+    return {"cell": cell, "far": float(own.max()), "near": [{"cell": other, "distance": distance} for other, distance in near]}
+
+
+EXTENT = pa.struct([("cell", pa.int32()), ("far", pa.float64()),
+                    ("near", pa.list_(pa.struct([("cell", pa.int32()), ("distance", pa.float64())])))])
+
+
+def plant(rows: pa.Table, pivots: dict[int, np.ndarray], reach: float) -> pa.Table:
+    """One block's cover tree: for each vector its centre at every level, widest first. The first row has the block's extent."""
     rows = rows.sort_by("vec_id")
     vectors = unit_vectors(rows.column("embedding"))
+    size, cell = rows.column("size")[0].as_py(), rows.column("cell")[0].as_py()
+    extents = [extent(vectors, cell, pivots.get(size), reach)] + [None] * (len(rows) - 1)
     kept, above = np.arange(len(vectors)), []
     for radius in reversed(RADII):
         own = cover(vectors[kept], radius)
@@ -73,7 +125,32 @@ def plant(rows: pa.Table) -> pa.Table:
         kept = np.unique(kept[own])
     centres = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(above, 1).ravel(), pa.int32()), len(RADII)).cast(pa.list_(pa.int32()))
     return pa.table({"size": rows.column("size"), "block": rows.column("block"), "vec_id": rows.column("vec_id"),
-                     "embedding": rows.column("embedding"), "centres": centres})
+                     "embedding": rows.column("embedding"), "centres": centres, "extent": pa.array(extents, EXTENT)})
+
+
+def deal_and_plant(single: DataFrame, reach: float) -> DataFrame:
+    """The vectors in blocks of about ``BLOCK`` around their nearest pivots, with each block's cover tree and extent."""
+    pivots = choose_pivots(single, min(PIVOTS, math.ceil(single.count() / BLOCK)))
+    vector = f"vec_id long, embedding {single.schema['embedding'].dataType.simpleString()}"
+    dealt = single.select("size", "vec_id", "embedding").mapInArrow(lambda rows: nearest_pivots(rows, pivots), f"size int, {vector}, cell int")
+    # Cells with more vectors than a block holds are dealt into several.
+    parts = dealt.groupBy("size", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+    blocks = dealt.join(parts, ["size", "cell"]).withColumn("block", F.col("cell") + PIVOTS * part).drop("parts")
+    return stored(blocks.groupBy("size", "block").applyInArrow(
+        lambda rows: plant(rows, pivots, reach), f"size int, block long, {vector}, centres array<int>, "
+        "extent struct<cell int, far double, near array<struct<cell int, distance double>>>"), "cover-trees")
+
+
+def pairs_in_reach(planted: DataFrame, reach: float) -> DataFrame:
+    """The pairs ``a`` <= ``b`` of blocks between which links are possible, each block with itself included."""
+    extents = planted.where("extent is not null").select("size", "block", "extent.*")
+    near = extents.select("size", "block", F.explode("near").alias("near")).select("size", "block", "near.*")
+    others = extents.select("size", F.col("block").alias("other"), "cell", "far")
+    met = near.join(others, ["size", "cell"]).where(F.col("distance") <= F.col("far") + reach)
+    # Both blocks must come near enough to the other.
+    return met.groupBy("size", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).agg(
+        F.count("*").alias("sides")).where("sides = 2 or a = b").drop("sides")
 
 
 class CoverTree:
@@ -97,7 +174,7 @@ class CoverTree:
 
 def linked(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of vectors with at least this cosine, by walking both trees down together."""
-    reach = math.sqrt(2 - 2 * min_cosine) + 1e-6
+    reach = link_distance(min_cosine)
     (nodes, far, _, _), (nodes2, far2, _, _) = left.levels[0], right.levels[0]
     stack = []
     coarse = right.vectors[nodes2].astype(np.float32).T
@@ -141,9 +218,6 @@ def join_blocks(rows: pa.Table, min_cosine: float = MIN_COSINE) -> pa.Table:
     centres = np.stack(rows.column("centres").to_numpy())
     split = int((blocks == blocks[0]).sum())
     within = rows.column("a")[0] == rows.column("b")[0]
-    if split == len(ids) and not within:
-        # The other block has no vector of this length.
-        return pa.table({name: pa.array([], pa.int64()) for name in ("vec_id", "links", "lowest")})
     left = CoverTree(vectors[:split], centres[:split])
     right = left if within else CoverTree(vectors[split:], centres[split:])
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -181,13 +255,10 @@ def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     usable = F.exists("embedding", lambda x: x != 0) & ~F.exists("embedding", bad)
     single = vectors.where(F.col("vec_id").isNotNull() & usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     single = stored(single.withColumn("size", F.size("embedding")), "vectors")
-    blocks = max(1, math.ceil(single.count() / BLOCK))
-    planted = stored(single.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-                     .groupBy("size", "block").applyInArrow(plant, "size int, block int, vec_id long, embedding array<"
-                                                            + single.schema["embedding"].dataType.elementType.simpleString()
-                                                            + ">, centres array<int>"), "cover-trees")
-    dealt = planted.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumns(
-        {"a": F.least("block", "other"), "b": F.greatest("block", "other")})
+    reach = link_distance(min_cosine)
+    planted = deal_and_plant(single, reach)
+    ends = pairs_in_reach(planted, reach).withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+    dealt = planted.drop("extent").join(ends, ["size", "block"])
     joined = stored(dealt.groupBy("size", "a", "b").applyInArrow(
         lambda rows: join_blocks(rows, min_cosine), "vec_id long, links long, lowest long"), "vector-links")
     roots = components(joined.select(F.col("vec_id").alias("u"), F.col("lowest").alias("v")))
