@@ -59,11 +59,11 @@ def test_large_groups_are_compared_block_by_block(spark):
     found = {k: t for k, t in texts(9, 80).items()}
     placed = ngram_join.stored(ngram_join.converse(documents(spark, found), [ngram_join.ask_for_holders],
                                                    ngram_join.place_documents, ngram_join.PLACED), "test")
-    whole, split = (Groups(found) for _ in range(2))
-    for groups, size in ((whole, 10_000), (split, 3)):
-        for row in ngram_join.similarity_links(placed, size).collect():
+    whole, by_number, by_bytes = (Groups(found) for _ in range(3))
+    for groups, bounds in ((whole, ()), (by_number, (3,)), (by_bytes, (10_000, 500))):
+        for row in ngram_join.similarity_links(placed, *bounds).collect():
             groups.join(row.u, row.v)
-    assert [whole.of(k) for k in found] == [split.of(k) for k in found]
+    assert [whole.of(k) for k in found] == [by_number.of(k) for k in found] == [by_bytes.of(k) for k in found]
     assert len({whole.of(k) for k in found}) < len(found)
 
 

@@ -31,8 +31,8 @@ PERCENT = 75
 LEAF, FANOUT = 32, 8
 # A bitmap has at most two to this power bits; beyond that it parts fewer documents.
 MAP_BITS = 13
-# Documents compared in one task; larger groups are compared block by block.
-GROUP = 20_000
+# Documents, and bytes of their shingles, compared in one task; larger groups are compared block by block.
+GROUP, GROUP_BYTES = 20_000, 1 << 27
 
 SETS, SHINGLES = LEAST, LEAST + 1
 
@@ -254,20 +254,23 @@ def link_groups(rows: pa.Table, percent: int = PERCENT) -> pa.Table:
     return pa.table({"u": pa.array([u for u, _ in found], pa.int64()), "v": pa.array([v for _, v in found], pa.int64())})
 
 
-def similarity_links(placed: DataFrame, group: int = GROUP) -> DataFrame:
+def similarity_links(placed: DataFrame, group: int = GROUP, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Links between different shingle sets: enough of them to connect all that are similar.
 
-    Groups beyond ``group`` documents are dealt into blocks by id, and each
-    pair of blocks is one comparison, so no task ever holds more than two.
+    Groups beyond ``group`` documents or ``group_bytes`` of shingles are
+    dealt into blocks by id. Each pair of blocks is a comparison with its own
+    rows, so none holds more than two blocks; small groups share a task.
     """
     met = placed.where("shingles is not null").select("doc_id", "shingles", F.explode("homes").alias("home"))
-    sizes = met.groupBy("home").agg(F.ceil(F.count("*") / group).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.greatest(F.count("*") / group, F.sum(F.octet_length("shingles")) / group_bytes)).cast("int")
+    sizes = met.groupBy("home").agg(F.least(blocks, F.count("*")).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     dealt = met.join(sizes, "home").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "home", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id", "shingles")
-    task = F.pmod(F.xxhash64("home", "a", "b"), F.lit(4 * chunk_count(placed))).alias("task")
-    return pairs.groupBy(task).applyInArrow(lambda rows: link_groups(rows), "u long, v long")
+        (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id", "shingles", "blocks")
+    key = F.xxhash64("home", "a", "b")
+    task = F.when(F.col("blocks") == 1, F.pmod(key, F.lit(4 * chunk_count(placed)))).otherwise(key)
+    return pairs.groupBy(task.alias("task")).applyInArrow(lambda rows: link_groups(rows), "u long, v long")
 
 
 def without_id(docs: DataFrame) -> tuple[DataFrame, int]:
