@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklake.operators.nested import flatten_tracks
@@ -35,7 +36,8 @@ class Lake:
 
 def remember_schema(spark: SparkSession, lake: Lake, table: str, schema: T.StructType) -> None:
     """Keep the columns of the lake's ``table`` beside its journal, as a table without rows."""
-    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{lake.journal}/_schemas/{table}")
+    no_rows = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    no_rows.write.mode("overwrite").parquet(f"{lake.journal}/_schemas/{table}")
 
 
 def remembered_schema(spark: SparkSession, lake: Lake, table: str) -> T.StructType | None:

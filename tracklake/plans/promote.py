@@ -29,6 +29,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklake.functions.control import item_count_or_zero, pending, processed_at, utc
 from tracklake.operators.merge import dedupe_source, mark_rows, upsert
@@ -47,8 +48,8 @@ def _state_path(lake: Lake) -> str:
 
 
 def _record(spark: SparkSession, lake: Lake, batch_id: str, stage: str) -> None:
-    row = spark.createDataFrame([(batch_id, stage)], "batch_id string, stage string")
-    row.select("*", F.current_timestamp().alias("recorded_at")).coalesce(1).write.mode("append").json(_state_path(lake))
+    row = spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(stage).alias("stage"), F.current_timestamp().alias("recorded_at"))
+    row.coalesce(1).write.mode("append").json(_state_path(lake))
 
 
 def journal_state(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -79,13 +80,14 @@ def _publish_and_mark(
     batch_id: str,
     marker_at: datetime | None,
     on_stage: Callable[[str], None] | None,
+    silver_schema: T.StructType | None = None,
 ) -> None:
     # Publishing the same result again and re-staging the marks are both
     # idempotent, so only "result" and "marked" need recording: a restart
     # republishes, and marks with its own time what the stop left pending.
     notify = on_stage or (lambda stage: None)
-    bronze_schema, silver_schema = stored_bronze_schema(spark, lake), stored_silver_schema(spark, lake)
-    result = read_table(spark, _batch_path(lake, batch_id, "result"), silver_schema)
+    bronze_schema = stored_bronze_schema(spark, lake)
+    result = read_table(spark, _batch_path(lake, batch_id, "result"), silver_schema or stored_silver_schema(spark, lake))
     replace_partitions(result, lake.silver)
     notify("published")
     staged_path = _batch_path(lake, batch_id, f"bronze-{uuid.uuid4().hex[:8]}")
@@ -204,7 +206,7 @@ def _promote(
     merged = upsert(target, source.select("*", *missing), SILVER_KEY, null_safe=null_safe)
     merged.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(_batch_path(lake, batch_id, "result"))
     _record(spark, lake, batch_id, "result")
-    _publish_and_mark(spark, lake, batch_id, marker_at, on_stage)
+    _publish_and_mark(spark, lake, batch_id, marker_at, on_stage, silver_schema)
     return {"n_pending": n_pending, "n_rows": n_rows}
 
 

@@ -89,28 +89,37 @@ def read_table(
         raise
 
 
+def _nothing_stored(err: AnalysisException) -> bool:
+    return _path_missing(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
     except AnalysisException as err:
-        if _path_missing(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if _nothing_stored(err):
             return False
         raise
 
 
+def _schema_of(spark: SparkSession, path: str, partition_by: Sequence[str], merge_schema: bool) -> T.StructType | None:
+    try:
+        return read_table(spark, path, partition_by=partition_by, merge_schema=merge_schema).schema
+    except AnalysisException as err:
+        if _nothing_stored(err):
+            return None
+        raise
+
+
 def table_schema(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> T.StructType | None:
     """The stored schema of a table, or None when nothing is stored there."""
-    if not table_exists(spark, path):
-        return None
-    return read_table(spark, path, partition_by=partition_by).schema
+    return _schema_of(spark, path, partition_by, merge_schema=False)
 
 
 def merged_schema(spark: SparkSession, path: str, partition_by: Sequence[str] = (PARTITION_COL,)) -> T.StructType | None:
     """The columns of all files of a table together, or None when nothing is stored there."""
-    if not table_exists(spark, path):
-        return None
-    return read_table(spark, path, partition_by=partition_by, merge_schema=True).schema
+    return _schema_of(spark, path, partition_by, merge_schema=True)
 
 
 def _balanced(df: DataFrame, partition_by: Sequence[str], rebalance: bool) -> DataFrame:
