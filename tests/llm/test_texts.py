@@ -8,11 +8,14 @@ import random
 import re
 import time
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import SCHEMA, UPPER, WHITE_SPACE, Groups, documents, texts, words
-from tracklake.llm import bpe, licenses, line_dedup, mixing, ngram_join, passages, quality, substrings
+from tracklake.llm import bpe, exchange, licenses, line_dedup, mixing, ngram_join, passages, quality, substrings
 
 SEEDS = [7, 8]
 
@@ -83,6 +86,30 @@ def test_repeated_passages_go(spark, seed):
         assert (got[doc_id].n_words, got[doc_id].n_removed) == (len(kept), kept.count(False))
 
 
+def test_passages_that_only_share_hashes_stay(monkeypatch):
+    # Windows get one of 64 hashes, so that each shares its own with many others. The chunks talk without Spark.
+    strong = passages.word_windows
+    monkeypatch.setattr(passages, "word_windows", lambda w, size: strong(w, size) & np.uint64(0xF000000000000003))
+    vocabulary = [f"w{k}" for k in range(5000)]
+    rng = random.Random(7)
+    found = {k: " ".join(rng.choices(vocabulary, k=60)) for k in range(40)}
+    found[40] = found[3]
+    chunks = [pa.table({"doc_id": [k for k in found if k % 4 == c], "text": [found[k] for k in found if k % 4 == c]}) for c in range(4)]
+    told = [None] * 4
+    for step in (passages.ask_for_repeats, passages.ask_for_branches, passages.ask_for_holders):
+        asked = []
+        for c, table in enumerate(chunks):
+            questions = exchange.Questions(c, 4)
+            step(table, told[c], questions)
+            asked.append(questions.table())
+        asked = pa.concat_tables(asked)
+        answers = pa.concat_tables([exchange.answer(asked.filter(pc.field("cell") == c)) for c in range(4)])
+        told = [exchange.Answers(answers.filter(pc.field("chunk") == c)) for c in range(4)]
+    rows = pa.concat_tables([passages.drop_words(*both) for both in zip(chunks, told)]).to_pylist()
+    removed = {r["doc_id"]: r["n_removed"] for r in rows}
+    assert removed.pop(40) == 60 and not any(removed.values())
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_repeated_bytes_go(spark, seed):
     found = texts(seed)

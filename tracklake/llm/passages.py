@@ -5,8 +5,10 @@ is an edge from its first 12 words to its last 12. Edges that a single
 document holds are left out early. A stretch of edges that follow each other
 wherever they occur is a nonbranching path; it is compacted to its first
 edge, and the first holder is looked up for the path instead of for each of
-its edges. The places where a document runs along paths that a smaller
-doc_id holds too are the words it loses.
+its edges. It is looked up by a second hash, of all the words at the path's
+place in the text, so edges that merely share a hash take nothing from each
+other. The places where a document runs along paths that a smaller doc_id
+holds too are the words it loses.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.exchange import DIFFER, HELD, LEAST, NO_ID, Answers, Questions, contains, converse, look_up, short
-from tracklake.llm.hashing import groups, mixed, word_hashes, word_windows
+from tracklake.llm.hashing import Prefixes, groups, mixed, word_hashes, word_windows
 from tracklake.llm.text import documents
 
 WINDOW = 13
@@ -32,13 +34,13 @@ class Edges:
 
     def __init__(self, table: pa.Table, size: int = WINDOW):
         self.ids, self.size = table.column("doc_id").to_numpy(), size
-        words, self.bounds = word_hashes(table.column("text"))
+        self.words, self.bounds = word_hashes(table.column("text"))
         counts = np.diff(self.bounds)
         own = np.maximum(counts - size + 1, 0)
         self.firsts = np.cumsum(own) - own
         self.owner = np.repeat(np.arange(len(own)), own)
         self.starts = np.arange(own.sum()) - np.repeat(self.firsts, own)
-        self.keys = word_windows(words, size)[self.starts + self.bounds[:-1][self.owner]] if own.sum() else np.empty(0, np.uint64)
+        self.keys = word_windows(self.words, size)[self.starts + self.bounds[:-1][self.owner]] if own.sum() else np.empty(0, np.uint64)
         self.docs = self.ids[self.owner]
 
     def read(self, note: bytes) -> np.ndarray:
@@ -80,6 +82,17 @@ def path_heads(edges: Edges, repeated: np.ndarray, branching: np.ndarray) -> np.
     return np.maximum.accumulate(np.where(goes_on, 0, np.arange(len(goes_on))))
 
 
+def path_texts(edges: Edges, repeated: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each path, in order, a hash of its words that doesn't follow from the hashes of its edges."""
+    first = np.flatnonzero(begins)
+    if not len(first):
+        return np.empty(0, np.uint64)
+    stops = np.append(np.flatnonzero(begins | ~repeated), len(begins))
+    n_edges = stops[np.searchsorted(stops, first, "right")] - first
+    start = edges.starts[first] + edges.bounds[:-1][edges.owner[first]]
+    return Prefixes(mixed(edges.words + np.uint64(edges.size))).of(start, start + n_edges + edges.size - 1)
+
+
 def ask_for_holders(table: pa.Table, answers: Answers, questions: Questions) -> None:
     """Which document is the first on each path?"""
     edges = Edges(table)
@@ -89,16 +102,16 @@ def ask_for_holders(table: pa.Table, answers: Answers, questions: Questions) ->
     begins = repeated & (heads == np.arange(len(heads)))
     questions.note(REPEATED, np.packbits(repeated).tobytes())
     questions.note(HEADS, np.packbits(begins).tobytes())
-    keys, least, _ = groups(edges.keys[begins], edges.docs[begins])
+    keys, least, _ = groups(path_texts(edges, repeated, begins), edges.docs[begins])
     questions.ask(LEAST, keys, least)
 
 
 def drop_words(table: pa.Table, answers: Answers) -> pa.Table:
     edges = Edges(table)
     repeated, begins = edges.read(answers.note(REPEATED)), edges.read(answers.note(HEADS))
-    keys, least, _ = groups(edges.keys[begins], edges.docs[begins])
-    heads = np.maximum.accumulate(np.where(begins, np.arange(len(begins)), 0))
-    on_path = edges.keys[heads[repeated]]
+    paths = path_texts(edges, repeated, begins)
+    keys, least, _ = groups(paths, edges.docs[begins])
+    on_path = paths[np.cumsum(begins)[repeated] - 1]
     first = look_up(answers.keys(LEAST), answers.values(LEAST), on_path, look_up(keys, least, on_path, edges.docs[repeated]))
     gone = np.flatnonzero(repeated)[first < edges.docs[repeated]]
     # Each lost edge covers its words: count openings and closings, then sum up.
