@@ -218,3 +218,12 @@ def test_schema_drift_on_the_tables_agrees_with_a_widened_parse(spark, sf001):
         F.exists(F.coalesce(F.col("tracks.items"), F.array()), lambda i: i["track"]["album"]["popularity"].isNotNull())
     ).count()
     assert drift[key][0] >= with_popularity > 0
+
+
+def test_blank_files_hold_no_documents_to_infer_a_schema_from(spark):
+    from tracklake.sources.schema_evolution import document_texts, inferred_schema
+
+    bodies = ["", " \n", '{"id": "a", "new": 1}', '[{"id": "b"}, {"id": "c"}]', '{"id": ']
+    files = spark.createDataFrame([(body,) for body in bodies], "body string")
+    assert sorted(r.doc for r in document_texts(files).collect()) == ['{"id":"a","new":1}', '{"id":"b"}', '{"id":"c"}']
+    assert inferred_schema(files).fieldNames() == ["id", "new"]
