@@ -12,7 +12,7 @@ from tracklake.jobs import lake as jobs
 from tracklake.jobs.landing import LANDING_RUN_AT, landing_files
 from tracklake.plans.daily import daily_refresh
 from tracklake.plans.ingest import ingest_bronze
-from tracklake.plans.lake import stored_bronze_schema, stored_silver_schema
+from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schema
 from tracklake.plans.promote import promote_batch, promote_silver
 from tracklake.plans.upkeep import compact_silver
 from tracklake.sources.schema_evolution import document_texts, inferred_schema, schema_by_items, widened_document_schema
@@ -60,6 +60,15 @@ def test_daily_refresh_with_new_fields_equals_the_plain_one_otherwise(spark, sf0
     assert rows_of_spark(wide.drop("popularity_album")) == rows_of_spark(jobs.daily_refresh_job(spark, sf001))
 
 
+def test_new_fields_are_ingested_beside_a_blank_file(spark, scratch):
+    bodies = ["", '{"id": "p", "tracks": {"items": [{"track": {"id": "t", "album": {"id": "a", "popularity": 7}}}]}}']
+    files = spark.createDataFrame([(f"{n}.json", LANDING_RUN_AT, len(body), body) for n, body in enumerate(bodies)],
+                                  "file_path string, modified_at timestamp, size_bytes long, body string")
+    lake = Lake.at(scratch)
+    ingest_bronze(spark, lake, files, LANDING_RUN_AT, widened_document_schema(files))
+    assert album_popularities(spark, lake) == [("20230520", 7)]
+
+
 def test_documents_read_by_items_show_the_same_fields(spark, sf001):
     files = landing_files(spark, sf001)
     whole, parts = inferred_schema(files), schema_by_items(document_texts(files))
