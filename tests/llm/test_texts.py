@@ -335,3 +335,12 @@ def test_empty_tables_and_null_rows(spark, name):
     result = OPERATORS[name](spark.createDataFrame(rows, SCHEMA)).collect()
     if name in ("near duplicates", "passages", "substrings", "lines", "line texts", "quality", "mix", "tokens"):
         assert len(result) == len(rows)
+
+
+def test_stretches_hold_the_windows_of_their_runs():
+    table = pa.table({"doc_id": [4, 2, 9], "text": ["ab" * 60 + "c" * 70, "", "some words, " * 20]})
+    runs = substrings.Runs(table)
+    begins, docs = runs.windows(runs.stretches(np.ones(len(runs.starts), bool)))
+    assert list(zip(begins, docs)) == [(k, 4) for k in range(141)] + [(190 + k, 9) for k in range(191)]
+    assert runs.stretches(np.ones(len(runs.starts), bool)).shape == (2, 2)
+    assert runs.stretches(np.zeros(len(runs.starts), bool)).shape == (2, 0)

@@ -57,9 +57,9 @@ class Prefixes:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
     def windows(self, size: int) -> np.ndarray:
-        """The hash of every substring of ``size`` bytes, by its start."""
+        """The hash of every substring of ``size`` bytes, by its start; its bits are yet to be ``mixed``."""
         n = len(self.sums) - size
-        return mixed((self.sums[size:] - self.sums[:n]) * self.inverse[:n]) if n > 0 else np.empty(0, np.uint64)
+        return (self.sums[size:] - self.sums[:n]) * self.inverse[:n] if n > 0 else np.empty(0, np.uint64)
 
 
 def flat(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.exchange import DIFFER, HELD, LEAST, NO_ID, Answers, Questions, contains, converse, look_up, short
+from tracklake.llm.exchange import DIFFER, HELD, LEAST, NO_ID, Answers, Questions, contains, converse, look_up, pack, short, unpack
 from tracklake.llm.hashing import Prefixes, blocks, flat, groups, mixed
 from tracklake.llm.suffixes import Suffixes
 from tracklake.llm.text import documents
@@ -26,7 +26,7 @@ from tracklake.llm.text import documents
 LENGTH = 50
 GRAM = 24
 # Notes that a chunk keeps from one step to the next.
-REPEATED, BRANCHING, LOST, OPEN, SHARED = range(5)
+REPEATED, BRANCHING, LOST, OPEN, SHARED, GONE = range(6)
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -39,40 +39,18 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-class Runs:
-    """One chunk's runs of windows with a common smallest gram."""
+class Texts:
+    """One chunk's documents and the windows in them, which are named by where they begin."""
 
     def __init__(self, table: pa.Table, length: int = LENGTH):
         self.ids, self.length = table.column("doc_id").to_numpy(), length
         self.data, self.bounds = flat(table.column("text"))
-        parts = [self._runs(*block) for block in blocks(self.data, self.bounds)]
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.uint64)] * 2 + [np.empty(0, np.int64)] * 3
-        self.grams, self.contents, self.owner, self.starts, self.counts = columns
-        self.docs = self.ids[self.owner]
 
-    def _runs(self, first: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        n = len(data) - self.length + 1
-        if n <= 0:
-            return (*[np.empty(0, np.uint64)] * 2, *[np.empty(0, np.int64)] * 3)
-        hashes = Prefixes(data)
-        least = sliding_min(hashes.windows(GRAM), self.length - GRAM + 1)
-        inside = np.ones(n, bool)
-        for bound in bounds[1:-1].tolist():
-            inside[max(bound - self.length + 1, 0):bound] = False
-        differs = least[1:] != least[:-1]
-        starts = np.flatnonzero(inside & np.append(True, differs | ~inside[:-1]))
-        ends = np.flatnonzero(inside & np.append(differs | ~inside[1:], True)) + 1
-        return (least[starts], hashes.of(starts, ends + self.length - 1), first + np.searchsorted(bounds, starts, "right") - 1,
-                starts + self.bounds[first], ends - starts)
-
-    def read(self, note: bytes) -> np.ndarray:
-        return np.unpackbits(np.frombuffer(note, np.uint8), count=len(self.grams)).astype(bool)
-
-    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the windows of the chosen runs begin, and whose they are."""
-        counts = self.counts[chosen]
-        begins = np.repeat(self.starts[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return begins, np.repeat(self.docs[chosen], counts)
+    def windows(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows of these stretches begin, and whose they are."""
+        starts, counts = stretches
+        begins = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return begins, np.repeat(self.ids[np.searchsorted(self.bounds, starts, "right") - 1], counts)
 
     def suffixes(self, begins: np.ndarray) -> Suffixes:
         """The suffixes at these windows, over no more bytes than the windows cover."""
@@ -105,6 +83,41 @@ class Runs:
         return keys[ascending], np.minimum.reduceat(docs[order], heads)[ascending], group
 
 
+class Runs(Texts):
+    """One chunk's runs of windows with a common smallest gram."""
+
+    def __init__(self, table: pa.Table, length: int = LENGTH):
+        super().__init__(table, length)
+        parts = [self._runs(*block) for block in blocks(self.data, self.bounds)]
+        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.uint64)] * 2 + [np.empty(0, np.int64)] * 3
+        self.grams, self.contents, self.owner, self.starts, self.counts = columns
+        self.docs = self.ids[self.owner]
+
+    def _runs(self, first: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        n = len(data) - self.length + 1
+        if n <= 0:
+            return (*[np.empty(0, np.uint64)] * 2, *[np.empty(0, np.int64)] * 3)
+        hashes = Prefixes(data)
+        least = sliding_min(hashes.windows(GRAM), self.length - GRAM + 1)
+        inside = np.ones(n, bool)
+        for bound in bounds[1:-1].tolist():
+            inside[max(bound - self.length + 1, 0):bound] = False
+        differs = least[1:] != least[:-1]
+        starts = np.flatnonzero(inside & np.append(True, differs | ~inside[:-1]))
+        ends = np.flatnonzero(inside & np.append(differs | ~inside[1:], True)) + 1
+        return (mixed(least[starts]), hashes.of(starts, ends + self.length - 1), first + np.searchsorted(bounds, starts, "right") - 1,
+                starts + self.bounds[first], ends - starts)
+
+    def read(self, note: bytes) -> np.ndarray:
+        return np.unpackbits(np.frombuffer(note, np.uint8), count=len(self.grams)).astype(bool)
+
+    def stretches(self, chosen: np.ndarray) -> np.ndarray:
+        """The starts and the numbers of windows of the chosen runs, as one where they follow each other in a document."""
+        starts, counts, owner = self.starts[chosen], self.counts[chosen], self.owner[chosen]
+        heads = np.flatnonzero(np.append(True, (starts[1:] != starts[:-1] + counts[:-1]) | (owner[1:] != owner[:-1]))[:len(starts)])
+        return np.stack([starts[heads], np.add.reduceat(counts, heads) if len(heads) else counts])
+
+
 def ask_for_grams(table: pa.Table, _: Answers | None, questions: Questions) -> None:
     questions.ask(HELD, np.unique(Runs(table).grams))
 
@@ -133,45 +146,51 @@ def ask_for_edges(table: pa.Table, answers: Answers, questions: Questions) -> No
     lost = repeated & (first < runs.docs)
     branching = contains(answers.keys(DIFFER), runs.grams) | contains(np.frombuffer(answers.note(BRANCHING), np.uint64), runs.grams)
     open_ = repeated & ~lost & branching
-    questions.note(LOST, np.packbits(lost).tobytes())
-    questions.note(OPEN, np.packbits(open_).tobytes())
-    questions.ask(HELD, np.unique(runs.hashes(runs.windows(open_)[0])))
+    questions.note(LOST, pack(runs.stretches(lost).ravel()))
+    questions.note(OPEN, pack(runs.stretches(open_).ravel()))
+    questions.ask(HELD, np.unique(runs.hashes(runs.windows(runs.stretches(open_))[0])))
+
+
+def stretches_of(note: bytes) -> np.ndarray:
+    return unpack(note).reshape(2, -1)
 
 
 def ask_for_windows(table: pa.Table, answers: Answers, questions: Questions) -> None:
-    """Who is the first with each of these windows?"""
-    runs = Runs(table)
-    begins, docs = runs.windows(runs.read(answers.note(OPEN)))
-    hashes = runs.hashes(begins)
+    """Who is the first with each of these windows? Suffix order tells it for those within the chunk."""
+    texts = Texts(table)
+    begins, docs = texts.windows(stretches_of(answers.note(OPEN)))
+    hashes = texts.hashes(begins)
     keys, least, most = groups(hashes, docs)
     shared = contains(answers.held(), short(hashes, questions.n_cells)) | contains(keys[least != most], hashes)
+    keys, least, group = texts.groups(begins[shared], docs[shared])
     questions.note(LOST, answers.note(LOST))
     questions.note(OPEN, answers.note(OPEN))
     questions.note(SHARED, np.packbits(shared).tobytes())
-    questions.ask(LEAST, *runs.groups(begins[shared], docs[shared])[:2])
+    questions.note(GONE, np.packbits(least[group] < docs[shared]).tobytes())
+    questions.ask(LEAST, keys, least)
 
 
 def drop_bytes(table: pa.Table, answers: Answers) -> pa.Table:
-    runs = Runs(table)
-    lost = runs.read(answers.note(LOST))
-    begins, docs = runs.windows(runs.read(answers.note(OPEN)))
-    shared = np.unpackbits(np.frombuffer(answers.note(SHARED), np.uint8), count=len(begins)).astype(bool)
+    texts = Texts(table)
+    bits = lambda kind, n: np.unpackbits(np.frombuffer(answers.note(kind), np.uint8), count=n).astype(bool)
+    starts, counts = stretches_of(answers.note(LOST))
+    begins, docs = texts.windows(stretches_of(answers.note(OPEN)))
+    shared = bits(SHARED, len(begins))
     begins, docs = begins[shared], docs[shared]
-    keys, least, group = runs.groups(begins, docs)
-    first = look_up(answers.keys(LEAST), answers.values(LEAST), keys, least)
-    gone = begins[first[group] < docs]
-    change = np.zeros(len(runs.data) + 1, np.int32)
-    np.add.at(change, np.append(runs.starts[lost], gone), 1)
-    np.add.at(change, np.append(runs.starts[lost] + runs.counts[lost] - 1, gone) + runs.length, -1)
+    first = look_up(answers.keys(LEAST), answers.values(LEAST), texts.hashes(begins), docs)
+    gone = begins[bits(GONE, len(begins)) | (first < docs)]
+    change = np.zeros(len(texts.data) + 1, np.int32)
+    np.add.at(change, np.append(starts, gone), 1)
+    np.add.at(change, np.append(starts + counts - 1, gone) + texts.length, -1)
     covered = np.cumsum(change[:-1]) > 0
     kept, removed, spans = [], [], []
-    for start, end in zip(runs.bounds[:-1].tolist(), runs.bounds[1:].tolist()):
+    for start, end in zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist()):
         own = covered[start:end]
         removed.append(int(own.sum()))
         spans.append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
-        kept.append((runs.data[start:end][~own] if removed[-1] else runs.data[start:end]).tobytes())
+        kept.append((texts.data[start:end][~own] if removed[-1] else texts.data[start:end]).tobytes())
     return pa.table({
-        "doc_id": pa.array(runs.ids, pa.int64()), "n_bytes": pa.array(np.diff(runs.bounds), pa.int64()),
+        "doc_id": pa.array(texts.ids, pa.int64()), "n_bytes": pa.array(np.diff(texts.bounds), pa.int64()),
         "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
