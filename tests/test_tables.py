@@ -115,3 +115,16 @@ def test_table_compaction_moves_partitions_in_one_step(spark, sf001, scratch):
     assert tables.checksum(reader) == before == tables.checksum(spark.table("compaction_test"))
     assert tables.compact_table(spark, "compaction_test", os.path.join(scratch, "newer")) == []
     spark.sql("DROP TABLE compaction_test")
+
+
+def test_reconciliation_sends_no_day_to_one_task(spark, sf001):
+    from tracklake.jobs.reports import bronze_silver_reconciliation_job
+
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = bronze_silver_reconciliation_job(spark, sf001)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin [partition" in plan
