@@ -227,3 +227,9 @@ def test_blank_files_hold_no_documents_to_infer_a_schema_from(spark):
     files = spark.createDataFrame([(body,) for body in bodies], "body string")
     assert sorted(r.doc for r in document_texts(files).collect()) == ['{"id":"a","new":1}', '{"id":"b"}', '{"id":"c"}']
     assert inferred_schema(files).fieldNames() == ["id", "new"]
+
+
+def test_whole_files_reach_python_in_small_batches(spark):
+    files = spark.createDataFrame([("f", '{"id": "a"}')], "file_path string, body string")
+    plan = landing_checks.schema_drift(files)._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
