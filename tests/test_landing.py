@@ -230,6 +230,9 @@ def test_blank_files_hold_no_documents_to_infer_a_schema_from(spark):
 
 
 def test_whole_files_reach_python_in_small_batches(spark):
+    from tracklake.operators.users import documents_with_additions
+
     files = spark.createDataFrame([("f", '{"id": "a"}')], "file_path string, body string")
-    plan = landing_checks.schema_drift(files)._jdf.queryExecution().toString()
-    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    for found in (landing_checks.schema_drift(files), files.select(documents_with_additions("body", "u"))):
+        plan = found._jdf.queryExecution().toString()
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan

@@ -11,11 +11,10 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.jsontext import BYTE_ORDER_MARK, JSON_WHITESPACE
+from tracklake.functions.jsontext import BYTE_ORDER_MARK, JSON_WHITESPACE, by_file
 from tracklake.schemas import PARTITION_COL
 
 SPACE = re.compile(f"[{JSON_WHITESPACE}]*")
@@ -84,7 +83,7 @@ def documents_with_additions(body: str, user: str | None) -> Column:
                           for item in _items(document) if user is not None and _get(item, "added_by", "id") == user],
         } for _, document in parsed[1]]
 
-    return F.pandas_udf(lambda bodies: bodies.map(one), DOCUMENTS_DDL)(body)
+    return by_file(one, DOCUMENTS_DDL)(body)
 
 
 def without_user(body: str, dropped: str, user: str | None) -> Column:
@@ -103,8 +102,7 @@ def without_user(body: str, dropped: str, user: str | None) -> Column:
         kept = [cleaned(*pair) for place, pair in enumerate(documents) if place not in set(places)]
         return f"[{','.join(kept)}]" if in_array else "\n".join(kept)
 
-    rewrite = F.pandas_udf(lambda bodies, places: pd.Series([one(*pair) for pair in zip(bodies, places)], dtype=object), "string")
-    return rewrite(body, dropped)
+    return by_file(one, "string")(body, dropped)
 
 
 def added_by(user: str | None) -> Column:
@@ -137,7 +135,7 @@ def broken_files_naming(parsed: DataFrame, user: str | None, playlists: DataFram
     def parts(text: str) -> list[str]:
         return list({found[at:at + size] for found in stretch.findall(text) for size in lengths for at in range(len(found) - size + 1)})
 
-    candidates = files.select("file_path", F.explode(F.pandas_udf(lambda bodies: bodies.map(parts), "array<string>")("broken")).alias("id"))
+    candidates = files.select("file_path", F.explode(by_file(parts, "array<string>")("broken")).alias("id"))
     return naming.unionByName(candidates.join(playlists, "id", "left_semi").select("file_path")).distinct()
 
 
