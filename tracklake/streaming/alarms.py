@@ -7,13 +7,11 @@ finding nor misses one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tracklake.schemas import PARTITION_COL, struct_type
 from tracklake.sources.tables import read_table
@@ -71,31 +69,16 @@ def silent_playlists(rows: DataFrame, load_dates: Sequence[str], missing: int =
 
     ``load_dates`` lists all load dates in order; the stream brings them in
     that order. Load dates serve as event time, one day each, however far
-    apart they are. A playlist's state is the last one that had it, with a
-    timer set to the one that would make it silent; the state goes when the
-    alarm is raised.
+    apart they are. The load dates of a playlist form a session that ends
+    when ``missing`` of them have passed without it; the state is one row per
+    open session, and the alarm is raised when the session closes.
     """
     place = F.array_position(F.lit(list(load_dates)), F.col(PARTITION_COL)).cast("long")
-    seen = rows.select("id_playlist", place.alias("place"), F.timestamp_millis(place * DAY_MS).alias("at")).withWatermark("at", "0 seconds")
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = state.get[0] if state.exists else None
-        alarms = []
-        if state.hasTimedOut:
-            alarms.append(last)
-            state.remove()
-        else:
-            # One number per load date in this micro-batch.
-            for now in sorted({int(now) for batch in batches for now in batch["place"].unique()}):
-                if last is not None and now > last + missing:
-                    alarms.append(last)
-                last = now
-            state.update((last,))
-            state.setTimeoutTimestamp(max((last + missing) * DAY_MS - 1, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame([(key[0], load_dates[at - 1], load_dates[at + missing - 1]) for at in alarms],
-                           columns=["id_playlist", "last_partition", "alarm_partition"], dtype=object)
-
-    return seen.groupBy("id_playlist").applyInPandasWithState(follow, ALARM_DDL, "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    seen = rows.select("id_playlist", F.timestamp_millis(place * DAY_MS).alias("at")).withWatermark("at", "0 seconds")
+    closed = seen.groupBy("id_playlist", F.session_window("at", f"{missing} days")).agg(F.count("*"))
+    alarm = (F.unix_millis("session_window.end") / DAY_MS).cast("int")
+    named = lambda place: F.get(F.lit(list(load_dates)), place - 1)
+    return closed.select("id_playlist", named(alarm - missing).alias("last_partition"), named(alarm).alias("alarm_partition"))
 
 
 def start_silent_playlists(rows: DataFrame, load_dates: Sequence[str], output: str, checkpoint: str) -> StreamingQuery:
