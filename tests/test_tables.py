@@ -117,6 +117,18 @@ def test_table_compaction_moves_partitions_in_one_step(spark, sf001, scratch):
     spark.sql("DROP TABLE compaction_test")
 
 
+def test_more_load_dates_than_open_files_lose_no_row(spark, scratch):
+    from tracklake.sources.tables import OPEN_PARTITIONS, overwrite, read_table
+
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    dates = OPEN_PARTITIONS + 5
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", f"cast(id % {dates} as string) as partition")
+    overwrite(rows, scratch + "/t", ("partition",))
+    assert sorted(map(tuple, read_table(spark, scratch + "/t").collect())) == [(n, str(n % dates)) for n in range(1000)]
+    assert spark.conf.get(setting) == before
+
+
 def test_reconciliation_sends_no_day_to_one_task(spark, sf001):
     from tracklake.jobs.reports import bronze_silver_reconciliation_job
 
