@@ -37,7 +37,7 @@ from tracklake.operators.nested import flatten_tracks
 from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schema
 from tracklake.plans.swaps import finish_swaps
 from tracklake.schemas import PARTITION_COL, SILVER_KEY, struct_type
-from tracklake.sources.tables import only_partitions, partitions_of, read_table, replace_partitions
+from tracklake.sources.tables import only_partitions, partitions_of, read_table, replace_partitions, write_partitions
 
 STATE_DDL = "batch_id string, stage string, recorded_at timestamp"
 STAGES = ("result", "marked", "empty")
@@ -95,7 +95,7 @@ def _publish_and_mark(
     touched = partitions_of(batch)
     current = only_partitions(read_table(spark, lake.bronze, bronze_schema), touched)
     marked = mark_rows(current, batch, processed_at(marker_at))
-    marked.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged_path)
+    write_partitions(marked, staged_path, (PARTITION_COL,))
     notify("staged")
     replace_partitions(read_table(spark, staged_path, bronze_schema), lake.bronze)
     _record(spark, lake, batch_id, "marked")
@@ -204,7 +204,7 @@ def _promote(
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in silver_schema.fields if f.name not in source.columns]
     target = only_partitions(read_table(spark, lake.silver, silver_schema, missing_ok=True), touched)
     merged = upsert(target, source.select("*", *missing), SILVER_KEY, null_safe=null_safe)
-    merged.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(_batch_path(lake, batch_id, "result"))
+    write_partitions(merged, _batch_path(lake, batch_id, "result"), (PARTITION_COL,))
     _record(spark, lake, batch_id, "result")
     _publish_and_mark(spark, lake, batch_id, marker_at, on_stage, silver_schema)
     return {"n_pending": n_pending, "n_rows": n_rows}
