@@ -17,7 +17,7 @@ from tracklake.functions.control import is_pending, processed_at
 from tracklake.operators.merge import dedupe_source, mark_keys, new_rows, update_where, upsert
 from tracklake.schemas import BRONZE_KEY, PARTITION_COL, SILVER_KEY
 from tracklake.session import scratch_path
-from tracklake.sources.tables import append, only_partitions, partitions_of, read_table, replace_partitions
+from tracklake.sources.tables import append, only_partitions, partitions_of, read_table, replace_partitions, write_partitions
 
 
 def _touched(spark: SparkSession, path: str, schema: T.StructType, source: DataFrame) -> tuple[list[str], DataFrame]:
@@ -58,7 +58,7 @@ def upsert_into(
     _, target = _touched(spark, path, schema, source)
     merged = upsert(target, source.select(*schema.fieldNames()), keys, null_safe)
     staged = scratch_path(spark, "upsert")
-    merged.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged)
+    write_partitions(merged, staged, (PARTITION_COL,))
     replace_partitions(read_table(spark, staged, schema), path)
 
 
@@ -79,7 +79,7 @@ def mark_promoted(
     _, current = _touched(spark, path, schema, read_keys)
     marked = mark_keys(current, read_keys, processed_at(marker_at), keys)
     staged = scratch_path(spark, "mark")
-    marked.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged)
+    write_partitions(marked, staged, (PARTITION_COL,))
     replace_partitions(read_table(spark, staged, schema), path)
 
 
@@ -96,6 +96,6 @@ def mark_all_pending(spark: SparkSession, path: str, schema: T.StructType, marke
         return []
     updated = update_where(only_partitions(current, touched), is_pending(), {"datesilver": processed_at(marker_at)})
     staged = scratch_path(spark, "update")
-    updated.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staged)
+    write_partitions(updated, staged, (PARTITION_COL,))
     replace_partitions(read_table(spark, staged, schema), path)
     return touched
