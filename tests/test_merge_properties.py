@@ -11,7 +11,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tracklake.operators.merge import AmbiguousMergeError, merge_insert_only, upsert
+from tracklake.operators.merge import AmbiguousMergeError, merge_insert_only, upsert, upsert_partitions
 
 KEY = st.one_of(st.none(), st.integers(0, 3))
 ROW = st.tuples(KEY, KEY, st.integers(0, 99))
@@ -100,3 +100,13 @@ def test_merge_target_reads_only_touched_partitions(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(partition" in plan and "20230518" in plan
     keys = only_partitions(read_table(spark, path, silver_schema()), ["20230518"]).select("id_playlist", "id_track")
     assert "ReadSchema: struct<id_playlist:string,id_track:string>" in plan_of(keys)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_first_rows_of_a_load_date_are_not_joined(spark, null_safe):
+    keys, schema = ("k", "partition"), "k int, partition string, v int"
+    target = spark.createDataFrame([(1, "1", 0), (1, "1", 0), (None, "1", 0), (2, "1", 0)], schema)
+    source = spark.createDataFrame([(1, "1", 5), (None, "1", 5), (1, "2", 5), (1, "2", 6), (None, "2", 5), (3, None, 5)], schema)
+    merged = upsert_partitions(target, source, keys, null_safe)
+    assert spark_rows(merged) == spark_rows(upsert(target, source, keys, null_safe))
+    assert "Join" not in plan_of(upsert_partitions(target.where("k = 7"), source, keys, null_safe))

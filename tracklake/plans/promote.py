@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklake.functions.control import item_count_or_zero, pending, processed_at, utc
-from tracklake.operators.merge import dedupe_source, mark_rows, upsert
+from tracklake.operators.merge import dedupe_source, mark_rows, upsert_partitions
 from tracklake.operators.nested import flatten_tracks
 from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schema
 from tracklake.plans.swaps import finish_swaps
@@ -59,7 +59,7 @@ def journal_state(spark: SparkSession, lake: Lake) -> DataFrame:
         rows = spark.read.schema(schema).json(_state_path(lake))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], "batch_id string, stages array<string>")
+            return spark.range(0).select(F.lit("").alias("batch_id"), F.array().cast("array<string>").alias("stages"))
         raise
     return rows.groupBy("batch_id").agg(F.collect_set("stage").alias("stages"))
 
@@ -203,7 +203,7 @@ def _promote(
     silver_schema = stored_silver_schema(spark, lake)
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in silver_schema.fields if f.name not in source.columns]
     target = only_partitions(read_table(spark, lake.silver, silver_schema, missing_ok=True), touched)
-    merged = upsert(target, source.select("*", *missing), SILVER_KEY, null_safe=null_safe)
+    merged = upsert_partitions(target, source.select("*", *missing), SILVER_KEY, null_safe=null_safe, check=not dedupe_by)
     write_partitions(merged, _batch_path(lake, batch_id, "result"), (PARTITION_COL,))
     _record(spark, lake, batch_id, "result")
     _publish_and_mark(spark, lake, batch_id, marker_at, on_stage, silver_schema)
