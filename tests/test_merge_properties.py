@@ -10,8 +10,9 @@ import duckdb
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tracklake.operators.merge import AmbiguousMergeError, merge_insert_only, upsert, upsert_partitions
+from tracklake.operators.merge import AmbiguousMergeError, mark_rows, merge_insert_only, upsert, upsert_partitions
 
 KEY = st.one_of(st.none(), st.integers(0, 3))
 ROW = st.tuples(KEY, KEY, st.integers(0, 99))
@@ -102,6 +103,17 @@ def test_merge_target_reads_only_touched_partitions(spark, sf001, scratch):
     assert "ReadSchema: struct<id_playlist:string,id_track:string>" in plan_of(keys)
 
 
+def test_marking_shuffles_no_documents(spark):
+    schema = "id string, text string, datesilver int"
+    # Made-up rows: "b" was read once and is there twice, "c" arrived late, "d" was marked before.
+    table = spark.createDataFrame([("a", "x", None), ("b", "x", None), ("b", "x", None), ("c", "x", None), (None, "x", None), ("d", "x", 1)], schema)
+    read = table.where("id = 'a' or id is null").unionByName(table.where("id = 'b'").limit(1))
+    assert spark_rows(mark_rows(table, read, F.lit(2), "datesilver")) == sorted(
+        [("a", "x", 2), ("b", "x", 2), ("b", "x", None), ("c", "x", None), (None, "x", 2), ("d", "x", 1)], key=repr)
+    whole = mark_rows(table, table.where("datesilver is null"), F.lit(2), "datesilver")
+    assert "hashpartitioning" not in plan_of(whole)
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_first_rows_of_a_load_date_are_not_joined(spark, null_safe):
     keys, schema = ("k", "partition"), "k int, partition string, v int"
