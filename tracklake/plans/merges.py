@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tracklake.functions.control import is_pending, processed_at
-from tracklake.operators.merge import dedupe_source, mark_keys, new_rows, update_where, upsert
+from tracklake.operators.merge import dedupe_source, mark_keys, new_rows, update_where, upsert_partitions
 from tracklake.schemas import BRONZE_KEY, PARTITION_COL, SILVER_KEY
 from tracklake.session import scratch_path
 from tracklake.sources.tables import append, only_partitions, partitions_of, read_table, replace_partitions, write_partitions
@@ -54,9 +54,13 @@ def upsert_into(
     with a dynamic partition overwrite.
     """
     if dedupe_by:
-        source = dedupe_source(source, keys, dedupe_by)
+        # Stored, as the merge reads its source several times.
+        chosen = dedupe_source(source, keys, dedupe_by)
+        path_chosen = scratch_path(spark, "deduped")
+        chosen.write.parquet(path_chosen)
+        source = spark.read.schema(chosen.schema).parquet(path_chosen)
     _, target = _touched(spark, path, schema, source)
-    merged = upsert(target, source.select(*schema.fieldNames()), keys, null_safe)
+    merged = upsert_partitions(target, source.select(*schema.fieldNames()), keys, null_safe, check=not dedupe_by)
     staged = scratch_path(spark, "upsert")
     write_partitions(merged, staged, (PARTITION_COL,))
     replace_partitions(read_table(spark, staged, schema), path)
