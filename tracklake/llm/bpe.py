@@ -31,7 +31,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces that a worker remembers at once, and the longest piece worth remembering.
-REMEMBERED, MEMORABLE = 400_000, 64
+REMEMBERED, MEMORABLE = 200_000, 64
 NO_RANK = float("inf")
 # A space that more white space or the end of the text follows.
 LOOSE_SPACE = regex.compile(r" (?!\S)")
@@ -185,6 +185,9 @@ def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = PATTERN,
         {"ids": pa.binary()} if with_ids else {})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # What earlier steps left unused in this worker goes back before the vocabulary takes its share.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         bpe = encoder(shared.value, pattern)
         for batch in batches:
             place = batch.schema.names.index("text")
