@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tracklake.operators.merge import AmbiguousMergeError, mark_rows, merge_insert_only, upsert, upsert_partitions
+from tracklake.operators.merge import AmbiguousMergeError, dedupe_source, mark_rows, merge_insert_only, upsert, upsert_partitions
 
 KEY = st.one_of(st.none(), st.integers(0, 3))
 ROW = st.tuples(KEY, KEY, st.integers(0, 99))
@@ -122,3 +122,21 @@ def test_first_rows_of_a_load_date_are_not_joined(spark, null_safe):
     merged = upsert_partitions(target, source, keys, null_safe)
     assert spark_rows(merged) == spark_rows(upsert(target, source, keys, null_safe))
     assert "Join" not in plan_of(upsert_partitions(target.where("k = 7"), source, keys, null_safe))
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_upsert_shuffles_no_rows(spark, null_safe):
+    target = [(1, 1, 0), (1, 1, 0), (2, None, 0), (3, 1, 0), (4, 1, 0)]
+    source = [(1, 1, 5), (2, None, 5), (3, 1, 5), (9, 1, 5)]
+    # Most keys of the target are replaced, then few.
+    for rows in (target, target + [(k, 2, 0) for k in range(9)]):
+        merged = upsert(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(source, SCHEMA), ["k1", "k2"], null_safe)
+        assert spark_rows(merged) == duck_merge(rows, source, null_safe)
+        assert "hashpartitioning" not in plan_of(merged)
+
+
+def test_deduping_groups_only_repeated_keys(spark):
+    rows = spark.createDataFrame([(1, 1, 0), (1, 1, 7), (2, None, 3), (2, None, 2), (3, 1, 0)], SCHEMA)
+    chosen = dedupe_source(rows, ["k1", "k2"], ["v"])
+    assert spark_rows(chosen) == sorted([(1, 1, 7), (2, None, 3), (3, 1, 0)], key=repr)
+    assert "LeftSemi" in plan_of(chosen)

@@ -17,7 +17,7 @@ from tracklake.functions.control import is_pending, processed_at
 from tracklake.operators.merge import dedupe_source, mark_keys, new_rows, update_where, upsert_partitions
 from tracklake.schemas import BRONZE_KEY, PARTITION_COL, SILVER_KEY
 from tracklake.session import scratch_path
-from tracklake.sources.tables import append, only_partitions, partitions_of, read_table, replace_partitions, write_partitions
+from tracklake.sources.tables import append, only_partitions, partitions_of, read_table, replace_partitions, stored, write_partitions
 
 
 def _touched(spark: SparkSession, path: str, schema: T.StructType, source: DataFrame) -> tuple[list[str], DataFrame]:
@@ -55,10 +55,7 @@ def upsert_into(
     """
     if dedupe_by:
         # Stored, as the merge reads its source several times.
-        chosen = dedupe_source(source, keys, dedupe_by)
-        path_chosen = scratch_path(spark, "deduped")
-        chosen.write.parquet(path_chosen)
-        source = spark.read.schema(chosen.schema).parquet(path_chosen)
+        source = stored(dedupe_source(source, keys, dedupe_by), "deduped")
     _, target = _touched(spark, path, schema, source)
     merged = upsert_partitions(target, source.select(*schema.fieldNames()), keys, null_safe, check=not dedupe_by)
     staged = scratch_path(spark, "upsert")
