@@ -75,7 +75,8 @@ def incremental_playlist_counts_job(spark: SparkSession, tables_dir: str) -> Dat
     refresh = lambda: summaries.refresh_summary(spark, lake, read_silver(spark, lake), path, summaries.playlist_counts)
     refresh()
     others = [c for c in silver_schema().fieldNames() if c not in (*SILVER_KEY, *PREFERRED)]
-    batch = dedupe_source(flatten_tracks(pending(read_bronze(spark, lake))), SILVER_KEY, [*PREFERRED, *others])
+    # Stored, as it is upserted twice.
+    batch = tables.stored(dedupe_source(flatten_tracks(pending(read_bronze(spark, lake))), SILVER_KEY, [*PREFERRED, *others]), "batch")
     for _ in range(2):
         upsert_silver(spark, lake, batch)
         refresh()
