@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, rows_of_spark
+from tests.test_merge_properties import plan_of
 from tracklake.jobs import lake as lake_jobs
 from tracklake.jobs import reports, upkeep
 from tracklake.jobs.landing import LANDING_RUN_AT, landing_files
 from tracklake.operators import changes, dimensions, runs, users
 from tracklake.operators.repeats import playlist_duplicate_songs
-from tracklake.plans import gold, repair, summaries, versions
+from tracklake.plans import erase, gold, repair, summaries, versions
 from tracklake.plans.daily import daily_refresh
 from tracklake.plans.erase import erase_user, read_landing, store_landing
 from tracklake.plans.landing_upkeep import clear_landing, reload_day
@@ -129,6 +130,27 @@ def test_interrupted_erasure_can_be_started_again(spark, odd, stop):
     assert results[0] == results[1]
 
 
+def test_erasure_shuffles_no_file_texts(spark, odd, monkeypatch):
+    plans, swap = {}, erase.swap_partitions
+
+    def noted(spark, lake, target, rows, *rest):
+        plans[target] = plan_of(rows)
+        swap(spark, lake, target, rows, *rest)
+
+    monkeypatch.setattr(erase, "swap_partitions", noted)
+    lake = lake_jobs.stage_lake(spark, odd, "erase-plan")
+    landing = upkeep.stage_landing(spark, odd, lake)
+    user = users.busiest_collaborator(lake_jobs.read_bronze(spark, lake))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As small beside these files as the default is beside those of a large lake.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50KB")
+    try:
+        erase_user(spark, lake, landing, user)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Join" in plans[landing] and "hashpartitioning" not in plans[landing]
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_export_lists_what_brute_force_finds(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)

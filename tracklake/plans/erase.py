@@ -27,7 +27,7 @@ from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schem
 from tracklake.plans.promote import resume_interrupted
 from tracklake.plans.swaps import swap_partitions
 from tracklake.schemas import LANDING_DDL, PARTITION_COL, struct_type
-from tracklake.sources.tables import only_partitions, overwrite, read_table
+from tracklake.sources.tables import only_partitions, overwrite, read_table, stored
 
 LANDING_TABLE_DDL = f"{LANDING_DDL}, {PARTITION_COL} string"
 COUNTS = ("n_deleted", "n_changed", "n_left")
@@ -106,7 +106,8 @@ def _erase_files(spark: SparkSession, lake: Lake, landing: str, user: str | None
         F.count_if(F.col("deleted") | F.col("changed")).alias("n_named"))
     whole = by_file.where("n_named > 0").select("file_path", "dropped", (F.size("dropped") == F.col("n_documents")).alias("deleted"))
     broken = users.broken_files_naming(parsed, user, playlists).select("file_path", F.array().cast("array<int>").alias("dropped"), F.lit(True).alias("deleted"))
-    named = whole.unionByName(broken).checkpoint()
+    # Stored, so Spark knows how few they are and needn't shuffle the texts of all files to find them.
+    named = stored(whole.unionByName(broken), "named-files")
 
     files = read_table(spark, landing, struct_type(LANDING_TABLE_DDL))
     found = files.join(named, "file_path")
