@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tests.oracle import rows_of_spark
 from tracklake.jobs import lake as jobs
 from tracklake.jobs.landing import LANDING_RUN_AT, landing_files
+from tracklake.operators.nested import flatten_tracks
 from tracklake.plans.daily import daily_refresh
 from tracklake.plans.ingest import ingest_bronze
 from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schema
 from tracklake.plans.promote import promote_batch, promote_silver
 from tracklake.plans.upkeep import compact_silver
 from tracklake.sources.schema_evolution import document_texts, inferred_schema, schema_by_items, widened_document_schema
-from tracklake.sources.tables import append, read_table
+from tracklake.sources.tables import append, overwrite, read_table
 
 
 class Stopped(Exception):
@@ -97,6 +98,26 @@ def test_a_batch_after_an_interrupted_promotion_keeps_its_rows(spark, sf001, upk
     assert rows_of_spark(rest) == rows_of_spark(jobs.promote_silver_job(spark, sf001))
 
 
+def test_new_rows_are_appended_and_a_stopped_append_is_not_doubled(spark, scratch):
+    """Made-up playlists: one day half promoted, the rest of it pending."""
+    lake = Lake.at(scratch)
+    bronze, silver = stored_bronze_schema(spark, lake), stored_silver_schema(spark, lake)
+    docs = spark.createDataFrame([("p1", "t1", "done"), ("p2", "t2", None), (None, None, None)], "id string, track string, done string").select(
+        "id", F.expr("named_struct('items', array(named_struct('track', named_struct('id', track, 'album', named_struct('id', 'a')))))").alias("tracks"),
+        F.lit("20230519").alias("partition"), F.when(F.col("done").isNotNull(), F.lit(jobs.MARKER_AT)).alias("datesilver"), F.lit("f").alias("file_name"))
+    rows = spark.read.schema(bronze).json(docs.toJSON())
+    overwrite(rows, lake.bronze, ("partition",))
+    overwrite(flatten_tracks(rows.where("datesilver is not null")).select(*silver.fieldNames()), lake.silver, ("partition",))
+    files = set(jobs.read_silver(spark, lake).inputFiles())
+    with pytest.raises(Stopped):
+        promote_silver(spark, lake, jobs.MARKER_AT, on_stage=stop_at("published"))
+    assert files < set(jobs.read_silver(spark, lake).inputFiles())
+    for resumed in (1, 0):
+        assert promote_silver(spark, lake, jobs.MARKER_AT)["resumed"] == resumed
+        assert rows_of_spark(jobs.read_silver(spark, lake)) == rows_of_spark(flatten_tracks(rows))
+    assert jobs.read_bronze(spark, lake).where("datesilver is null").isEmpty()
+
+
 def test_rows_that_arrive_after_the_read_stay_pending(spark, sf001):
     lake = jobs.stage_lake(spark, sf001, "late")
     schema = stored_bronze_schema(spark, lake)

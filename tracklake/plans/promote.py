@@ -4,17 +4,23 @@ A promotion writes two tables that cannot commit together, so it keeps a
 journal folder per run and moves through these stages, recording each:
 
 ``batch``      the pending bronze rows it read (its read set), materialised;
-``result``     the upserted silver partitions, computed from the batch and
-               the silver partitions it touches (recorded);
-``published``  the result swapped into silver (dynamic partition overwrite);
+``added``      the batch's silver rows, if the upsert leaves every row of
+               silver as it is, and the names of the files that silver had
+               in the load dates they belong to (recorded);
+``result``     otherwise the upserted silver partitions, computed from the
+               batch and the silver partitions it touches (recorded);
+``published``  the added rows appended to silver, or the result swapped into
+               it (dynamic partition overwrite);
 ``staged``     the touched bronze partitions with the batch's rows marked;
 ``marked``     those swapped into bronze: the promotion is complete (recorded).
 
-A run first finishes any promotion a crash interrupted after ``result``,
-from its journal: republishing the same result is idempotent, so rows with
-null key parts or repeated keys are neither doubled nor rejected, and only
-the journaled read set is marked, with the restart's marker time. A run
-stopped before ``result`` changed no table and is abandoned.
+A run first finishes any promotion a crash interrupted after ``added`` or
+``result``, from its journal: republishing the same result is idempotent, so
+rows with null key parts or repeated keys are neither doubled nor rejected,
+and only the journaled read set is marked, with the restart's marker time.
+An append may have been stopped halfway, so added rows are then turned into
+a result: the rows of the files that silver had before, and the added ones.
+A run stopped earlier changed no table and is abandoned.
 
 A result is only good as long as nobody else changes the silver partitions
 it holds. So whatever writes to silver finishes open promotions first:
@@ -32,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklake.functions.control import item_count_or_zero, pending, processed_at, utc
-from tracklake.operators.merge import dedupe_source, mark_rows, upsert_partitions
+from tracklake.operators.merge import dedupe_source, mark_rows, upsert_partition_parts
 from tracklake.operators.nested import flatten_tracks
 from tracklake.plans.lake import Lake, stored_bronze_schema, stored_silver_schema
 from tracklake.plans.swaps import finish_swaps
@@ -40,7 +46,7 @@ from tracklake.schemas import PARTITION_COL, SILVER_KEY, struct_type
 from tracklake.sources.tables import only_partitions, partitions_of, read_table, replace_partitions, write_partitions
 
 STATE_DDL = "batch_id string, stage string, recorded_at timestamp"
-STAGES = ("result", "marked", "empty")
+STAGES = ("added", "result", "marked", "empty")
 
 
 def _state_path(lake: Lake) -> str:
@@ -65,7 +71,7 @@ def journal_state(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _interrupted(spark: SparkSession, lake: Lake) -> list[str]:
-    open_ = F.array_contains("stages", "result") & ~F.arrays_overlap("stages", F.array(F.lit("marked"), F.lit("empty")))
+    open_ = F.arrays_overlap("stages", F.array(F.lit("added"), F.lit("result"))) & ~F.arrays_overlap("stages", F.array(F.lit("marked"), F.lit("empty")))
     # Open promotions finish before the next one starts, so there is one at most.
     return sorted(r.batch_id for r in journal_state(spark, lake).where(open_).select("batch_id").collect())
 
@@ -74,6 +80,17 @@ def _batch_path(lake: Lake, batch_id: str, part: str) -> str:
     return f"{lake.journal}/{batch_id}/{part}"
 
 
+def _added_to_result(spark: SparkSession, lake: Lake, batch_id: str) -> None:
+    """Turn the added rows of a stopped promotion into whole partitions, without what it had appended."""
+    silver_schema = stored_silver_schema(spark, lake)
+    added = read_table(spark, _batch_path(lake, batch_id, "added"), silver_schema)
+    files = read_table(spark, _batch_path(lake, batch_id, "files"), struct_type("_file string"), partition_by=())
+    current = only_partitions(read_table(spark, lake.silver, silver_schema, missing_ok=True), partitions_of(added))
+    before = current.select("*", F.input_file_name().alias("_file")).join(files, "_file", "left_semi").drop("_file")
+    write_partitions(before.unionByName(added), _batch_path(lake, batch_id, "result"), (PARTITION_COL,))
+    _record(spark, lake, batch_id, "result")
+
+
 def _publish_and_mark(
     spark: SparkSession,
     lake: Lake,
@@ -81,14 +98,18 @@ def _publish_and_mark(
     marker_at: datetime | None,
     on_stage: Callable[[str], None] | None,
     silver_schema: T.StructType | None = None,
+    part: str = "result",
 ) -> None:
     # Publishing the same result again and re-staging the marks are both
-    # idempotent, so only "result" and "marked" need recording: a restart
+    # idempotent, so only the first and the last stage need recording: a restart
     # republishes, and marks with its own time what the stop left pending.
     notify = on_stage or (lambda stage: None)
     bronze_schema = stored_bronze_schema(spark, lake)
-    result = read_table(spark, _batch_path(lake, batch_id, "result"), silver_schema or stored_silver_schema(spark, lake))
-    replace_partitions(result, lake.silver)
+    rows = read_table(spark, _batch_path(lake, batch_id, part), silver_schema or stored_silver_schema(spark, lake))
+    if part == "added":
+        write_partitions(rows, lake.silver, (PARTITION_COL,), "append")
+    else:
+        replace_partitions(rows, lake.silver)
     notify("published")
     staged_path = _batch_path(lake, batch_id, f"bronze-{uuid.uuid4().hex[:8]}")
     batch = read_table(spark, _batch_path(lake, batch_id, "batch"), partition_by=())
@@ -137,6 +158,8 @@ def resume_interrupted(
     finish_swaps(spark, lake)
     batches = _interrupted(spark, lake)
     for batch_id in batches:
+        if "result" not in batch_stages(spark, lake, batch_id):
+            _added_to_result(spark, lake, batch_id)
         _publish_and_mark(spark, lake, batch_id, marker_at, on_stage)
     return len(batches)
 
@@ -203,10 +226,13 @@ def _promote(
     silver_schema = stored_silver_schema(spark, lake)
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in silver_schema.fields if f.name not in source.columns]
     target = only_partitions(read_table(spark, lake.silver, silver_schema, missing_ok=True), touched)
-    merged = upsert_partitions(target, source.select("*", *missing), SILVER_KEY, null_safe=null_safe, check=not dedupe_by)
-    write_partitions(merged, _batch_path(lake, batch_id, "result"), (PARTITION_COL,))
-    _record(spark, lake, batch_id, "result")
-    _publish_and_mark(spark, lake, batch_id, marker_at, on_stage, silver_schema)
+    kept, written = upsert_partition_parts(target, source.select("*", *missing), SILVER_KEY, null_safe=null_safe, check=not dedupe_by)
+    part = "added" if kept is None else "result"
+    if kept is None:
+        target.select(F.input_file_name().alias("_file")).distinct().write.mode("overwrite").parquet(_batch_path(lake, batch_id, "files"))
+    write_partitions(written if kept is None else kept.unionByName(written), _batch_path(lake, batch_id, part), (PARTITION_COL,))
+    _record(spark, lake, batch_id, part)
+    _publish_and_mark(spark, lake, batch_id, marker_at, on_stage, silver_schema, part)
     return {"n_pending": n_pending, "n_rows": n_rows}
 
 
